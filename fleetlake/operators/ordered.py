@@ -28,12 +28,17 @@ from fleetlake.functions.timeparts import time_bucket
 #: Default bucket width for ordered scans over event time.
 DEFAULT_BUCKET_SECONDS = 3600
 
-BUCKET = "_bucket"
+def bucket_column(bucket_seconds: int) -> str:
+    """Name of the helper column holding ``bucket_seconds``-wide time buckets."""
+    return f"_bucket_{bucket_seconds}"
 
 
 def with_time_bucket(df: DataFrame, time_col: str, bucket_seconds: int) -> DataFrame:
-    """Add the bucket column used by the scans."""
-    return df.withColumn(BUCKET, time_bucket(F.col(time_col), bucket_seconds))
+    """Add the bucket column used by the scans, unless it is already there."""
+    name = bucket_column(bucket_seconds)
+    if name in df.columns:
+        return df
+    return df.withColumn(name, time_bucket(F.col(time_col), bucket_seconds))
 
 
 def ordered_scan(
@@ -44,6 +49,7 @@ def ordered_scan(
     previous: dict[str, Column] | None = None,
     running_sums: dict[str, Column] | None = None,
     bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
+    keep_bucket: bool = False,
 ) -> DataFrame:
     """Add per-key ``previous`` values and inclusive running sums in ``order``.
 
@@ -65,7 +71,7 @@ def ordered_scan(
     for name, expr in running_sums.items():
         rows = rows.withColumn(f"_s_{name}", expr)
 
-    parts = [*by, BUCKET]
+    parts = [*by, bucket_column(bucket_seconds)]
     local = Window.partitionBy(*parts).orderBy(*order)
     local_running = local.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     for name in previous:
@@ -78,7 +84,7 @@ def ordered_scan(
         *[F.max_by(f"_v_{n}", order_key).alias(f"_last_{n}") for n in previous],
         *[F.sum(f"_s_{n}").alias(f"_tot_{n}") for n in running_sums],
     )
-    across = Window.partitionBy(*by).orderBy(BUCKET)
+    across = Window.partitionBy(*by).orderBy(bucket_column(bucket_seconds))
     before = across.rowsBetween(Window.unboundedPreceding, -1)
     carry = summaries.select(
         *parts,
@@ -91,4 +97,6 @@ def ordered_scan(
     for name in running_sums:
         out = out.withColumn(name, F.col(f"_ls_{name}") + F.col(f"_cs_{name}"))
     helpers = [c for c in out.columns if c.startswith("_") and c not in df.columns]
+    if keep_bucket:
+        helpers = [c for c in helpers if c != bucket_column(bucket_seconds)]
     return out.drop(*helpers)

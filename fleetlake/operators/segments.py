@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from fleetlake.functions.geo import haversine_km, usable_fix
 from fleetlake.functions.timeparts import MICROS_PER_SECOND, seconds_between
 from fleetlake.operators.asof import asof_join
-from fleetlake.operators.ordered import DEFAULT_BUCKET_SECONDS, ordered_scan
+from fleetlake.operators.ordered import DEFAULT_BUCKET_SECONDS, bucket_column, ordered_scan
 from fleetlake.operators.profiles import with_coordinates
 from fleetlake.operators.staging import is_moving
 
@@ -36,6 +36,7 @@ def label_segments(
         time_col="timestamp",
         previous={"prev_ts": F.col("timestamp")},
         bucket_seconds=bucket_seconds,
+        keep_bucket=True,
     )
     gap_micros = int(gap_seconds * MICROS_PER_SECOND)
     starts = with_prev.withColumn(
@@ -54,7 +55,7 @@ def label_segments(
         running_sums={"segment_no": F.col("_opens").cast("bigint")},
         bucket_seconds=bucket_seconds,
     )
-    return numbered.drop("_opens")
+    return numbered.drop("_opens", bucket_column(bucket_seconds))
 
 
 def trip_segments(
