@@ -19,6 +19,8 @@ per reading.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -50,6 +52,7 @@ def ordered_scan(
     running_sums: dict[str, Column] | None = None,
     bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
     keep_bucket: bool = False,
+    carry_with: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Add per-key ``previous`` values and inclusive running sums in ``order``.
 
@@ -91,6 +94,8 @@ def ordered_scan(
         *[F.lag(f"_last_{n}").over(across).alias(f"_cp_{n}") for n in previous],
         *[F.coalesce(F.sum(f"_tot_{n}").over(before), F.lit(0)).alias(f"_cs_{n}") for n in running_sums],
     )
+    if carry_with is not None:
+        carry = carry_with(carry)
     out = rows.join(carry, parts, "inner")
     for name in previous:
         out = out.withColumn(name, F.coalesce(F.col(f"_lp_{name}"), F.col(f"_cp_{name}"))["v"])

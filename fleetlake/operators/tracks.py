@@ -3,9 +3,15 @@
 A position is a route's origin plus the running sum of its recorded
 displacements in (timestamp, step_id) order; the first position already
 includes the first step. Arrival uses the quadrant test against the route's
-destination. Running sums and previous positions come from the bucketed
-:func:`~fleetlake.operators.ordered.ordered_scan`, and first arrivals from
-plain aggregates, so no journey is ever sorted whole in one task.
+destination.
+
+All of it rests on one bucketed scan per journey
+(:func:`~fleetlake.operators.ordered.ordered_scan`): steps are shuffled once
+by ``(route_id, time bucket)``; the route's origin, destination and device
+are joined onto the per-bucket carry rows, not onto every step; and later
+scans (previous positions, running arrival counts) reuse the same
+partitioning. No journey is ever sorted whole in one task, and no step is
+joined back to a per-route result.
 """
 
 from __future__ import annotations
@@ -14,35 +20,43 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlake.functions.geo import haversine_km, quadrant_reached, usable_fix
-from fleetlake.operators.ordered import DEFAULT_BUCKET_SECONDS, ordered_scan
+from fleetlake.operators.ordered import DEFAULT_BUCKET_SECONDS, bucket_column, ordered_scan
 from fleetlake.operators.profiles import with_coordinates
 
-TRACK_ORDER = ("timestamp", "step_id")
-
 #: Destination of the reference journey, usable as a fixed arrival point.
 REFERENCE_DESTINATION = (34.0084, -6.8539)
 
+POSITION_COLUMNS = ("step_id", "route_id", "deviceId", "timestamp", "latitude", "longitude")
+_ROUTE_COLUMNS = ("origin_lat", "origin_lon", "dest_lat", "dest_lon", "route_device")
 
-def track_positions(
+
+def _track_order():
+    return [F.col("timestamp"), F.col("step_id")]
+
+
+def route_positions(
     steps: DataFrame, routes: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS
 ) -> DataFrame:
-    """One position per step of a known route: origin plus displacements so far.
+    """Positions with their route's origin, destination and device attached.
 
-    A null displacement counts as 0; a null origin makes the position null.
-    Steps recorded twice each count. Steps of unknown routes are left out.
+    Keeps the bucket column so follow-up scans reuse the partitioning.
+    Steps of routes not in ``routes`` are left out.
     """
-    r = routes.select("route_id", "origin_lat", "origin_lon")
-    joined = steps.join(r, "route_id", "inner")
+    attrs = routes.select(
+        "route_id", "origin_lat", "origin_lon", "dest_lat", "dest_lon", F.col("deviceId").alias("route_device")
+    )
     scanned = ordered_scan(
-        joined,
+        steps,
         by=["route_id"],
-        order=[F.col("timestamp"), F.col("step_id")],
+        order=_track_order(),
         time_col="timestamp",
         running_sums={
             "sum_lat": F.coalesce(F.col("d_lat"), F.lit(0.0)),
             "sum_lon": F.coalesce(F.col("d_lon"), F.lit(0.0)),
         },
         bucket_seconds=bucket_seconds,
+        keep_bucket=True,
+        carry_with=lambda carry: carry.join(attrs, "route_id", "inner"),
     )
     return scanned.select(
         "step_id",
@@ -51,23 +65,31 @@ def track_positions(
         "timestamp",
         (F.col("origin_lat") + F.col("sum_lat")).alias("latitude"),
         (F.col("origin_lon") + F.col("sum_lon")).alias("longitude"),
+        *_ROUTE_COLUMNS,
+        bucket_column(bucket_seconds),
     )
 
 
-def arrival_flags(positions: DataFrame, routes: DataFrame) -> DataFrame:
+def _arrived():
+    return quadrant_reached(F.col("latitude"), F.col("longitude"), F.col("dest_lat"), F.col("dest_lon"))
+
+
+def track_positions(
+    steps: DataFrame, routes: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS
+) -> DataFrame:
+    """One position per step of a known route: origin plus displacements so far.
+
+    A null displacement counts as 0; a null origin makes the position null.
+    Steps recorded twice each count. Steps of unknown routes are left out.
+    """
+    return route_positions(steps, routes, bucket_seconds).select(*POSITION_COLUMNS)
+
+
+def arrival_flags(
+    steps: DataFrame, routes: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS
+) -> DataFrame:
     """Positions with ``arrived`` by the quadrant test against the route's destination."""
-    dest = routes.select("route_id", "dest_lat", "dest_lon")
-    return positions.join(dest, "route_id", "left").select(
-        "step_id",
-        "route_id",
-        "deviceId",
-        "timestamp",
-        "latitude",
-        "longitude",
-        quadrant_reached(
-            F.col("latitude"), F.col("longitude"), F.col("dest_lat"), F.col("dest_lon")
-        ).alias("arrived"),
-    )
+    return route_positions(steps, routes, bucket_seconds).select(*POSITION_COLUMNS, _arrived().alias("arrived"))
 
 
 def arrival_flags_fixed(positions: DataFrame, dest_lat: float, dest_lon: float) -> DataFrame:
@@ -78,101 +100,79 @@ def arrival_flags_fixed(positions: DataFrame, dest_lat: float, dest_lon: float)
     )
 
 
-def _first_arrivals(flagged: DataFrame) -> DataFrame:
-    """Per route, its earliest arrived position by (timestamp, step_id)."""
-    return (
-        flagged.where("arrived")
-        .groupBy("route_id")
-        .agg(
-            F.min(
-                F.struct(
-                    F.col("timestamp").alias("timestamp"),
-                    F.col("step_id").alias("step_id"),
-                    F.col("latitude").alias("latitude"),
-                    F.col("longitude").alias("longitude"),
-                    F.col("deviceId").alias("deviceId"),
-                )
-            ).alias("first")
-        )
-    )
-
-
-def _before_first(order_ts: str = "timestamp", order_id: str = "step_id"):
-    return (F.col("first").isNull()) | (
-        F.struct(F.col(order_ts), F.col(order_id))
-        < F.struct(F.col("first.timestamp"), F.col("first.step_id"))
+def _with_arrival_counts(steps: DataFrame, routes: DataFrame, bucket_seconds: int) -> DataFrame:
+    """Positions with running counts: arrivals so far and positions so far."""
+    positions = route_positions(steps, routes, bucket_seconds).withColumn("arrived", _arrived())
+    return ordered_scan(
+        positions,
+        by=["route_id"],
+        order=_track_order(),
+        time_col="timestamp",
+        running_sums={
+            "arrivals": F.col("arrived").cast("bigint"),
+            "seen": F.lit(1).cast("bigint"),
+        },
+        bucket_seconds=bucket_seconds,
     )
 
 
-def trip_until_arrival(positions: DataFrame, routes: DataFrame) -> DataFrame:
+def trip_until_arrival(
+    steps: DataFrame, routes: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS
+) -> DataFrame:
     """Each route's positions strictly before its first arrival (all if none)."""
-    flagged = arrival_flags(positions, routes)
-    firsts = _first_arrivals(flagged)
-    return (
-        positions.join(firsts, "route_id", "left")
-        .where(_before_first())
-        .select("step_id", "route_id", "deviceId", "timestamp", "latitude", "longitude")
-    )
+    counted = _with_arrival_counts(steps, routes, bucket_seconds)
+    return counted.where(F.col("arrivals") == 0).select(*POSITION_COLUMNS)
 
 
-def first_arrival(positions: DataFrame, routes: DataFrame) -> DataFrame:
+def first_arrival(
+    steps: DataFrame, routes: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS
+) -> DataFrame:
     """Per arriving route: first arrived step, its time and place, steps before it."""
-    flagged = arrival_flags(positions, routes)
-    firsts = _first_arrivals(flagged)
-    before = (
-        positions.select("route_id", "timestamp", "step_id")
-        .join(firsts, "route_id", "inner")
-        .groupBy("route_id")
-        .agg(
-            F.first("first").alias("first"),
-            F.count_if(
-                F.struct(F.col("timestamp"), F.col("step_id"))
-                < F.struct(F.col("first.timestamp"), F.col("first.step_id"))
-            ).alias("steps_before"),
-        )
-    )
-    return before.select(
+    counted = _with_arrival_counts(steps, routes, bucket_seconds)
+    return counted.where(F.col("arrived") & (F.col("arrivals") == 1)).select(
         "route_id",
-        F.col("first.deviceId").alias("deviceId"),
-        F.col("first.step_id").alias("step_id"),
-        F.col("first.timestamp").alias("arrived_at"),
-        F.col("first.latitude").alias("latitude"),
-        F.col("first.longitude").alias("longitude"),
-        F.col("steps_before").cast("bigint"),
+        "deviceId",
+        "step_id",
+        F.col("timestamp").alias("arrived_at"),
+        "latitude",
+        "longitude",
+        (F.col("seen") - 1).alias("steps_before"),
     )
 
 
 def trip_distance(
-    positions: DataFrame, routes: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS
+    steps: DataFrame, routes: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS
 ) -> DataFrame:
     """Per route: positions and great-circle km from the origin through each position."""
+    positions = route_positions(steps, routes, bucket_seconds)
     scanned = ordered_scan(
         positions,
         by=["route_id"],
-        order=[F.col("timestamp"), F.col("step_id")],
+        order=_track_order(),
         time_col="timestamp",
         previous={"prev": F.struct(F.col("latitude").alias("lat"), F.col("longitude").alias("lon"))},
         bucket_seconds=bucket_seconds,
     )
-    origin = routes.select("route_id", "origin_lat", "origin_lon")
-    legs = scanned.join(origin, "route_id", "left").select(
+    first_leg = F.col("prev").isNull()
+    legs = scanned.select(
         "route_id",
-        F.col("origin_lat").isNull().alias("no_origin"),
+        "route_device",
+        F.col("origin_lat").isNull().cast("int").alias("no_origin"),
         haversine_km(
-            F.coalesce(F.col("prev.lat"), F.col("origin_lat")),
-            F.coalesce(F.col("prev.lon"), F.col("origin_lon")),
+            F.when(first_leg, F.col("origin_lat")).otherwise(F.col("prev.lat")),
+            F.when(first_leg, F.col("origin_lon")).otherwise(F.col("prev.lon")),
             F.col("latitude"),
             F.col("longitude"),
         ).alias("km"),
     )
-    per_route = legs.groupBy("route_id").agg(
+    per_route = legs.groupBy("route_id", "route_device").agg(
         F.count(F.lit(1)).alias("steps"),
         F.sum("km").alias("km"),
-        F.max(F.col("no_origin").cast("int")).alias("no_origin"),
+        F.max("no_origin").alias("no_origin"),
     )
-    return per_route.join(routes.select("route_id", "deviceId"), "route_id").select(
+    return per_route.select(
         "route_id",
-        "deviceId",
+        F.col("route_device").alias("deviceId"),
         "steps",
         F.when(F.col("no_origin") == 1, F.lit(None).cast("double"))
         .otherwise(F.coalesce(F.col("km"), F.lit(0.0)))
@@ -180,10 +180,11 @@ def trip_distance(
     )
 
 
-def route_progress(positions: DataFrame, routes: DataFrame) -> DataFrame:
+def route_progress(
+    steps: DataFrame, routes: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS
+) -> DataFrame:
     """Per position: km still to go to the destination, and the origin's km to it."""
-    r = routes.select("route_id", "origin_lat", "origin_lon", "dest_lat", "dest_lon")
-    return positions.join(r, "route_id", "left").select(
+    return route_positions(steps, routes, bucket_seconds).select(
         "step_id",
         "route_id",
         "timestamp",
@@ -192,8 +193,11 @@ def route_progress(positions: DataFrame, routes: DataFrame) -> DataFrame:
     )
 
 
-def track_vs_gps_drift(positions: DataFrame, gps: DataFrame, routes: DataFrame) -> DataFrame:
+def track_vs_gps_drift(
+    steps: DataFrame, routes: DataFrame, gps: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS
+) -> DataFrame:
     """Per route: matched (position, GPS fix) pairs at the same instant and their km apart."""
+    positions = route_positions(steps, routes, bucket_seconds)
     fixes = with_coordinates(gps).where(
         usable_fix(F.col("latitude"), F.col("longitude"))
     ).select(
@@ -215,11 +219,8 @@ def track_vs_gps_drift(positions: DataFrame, gps: DataFrame, routes: DataFrame)
             haversine_km(F.col("latitude"), F.col("longitude"), F.col("g_lat"), F.col("g_lon")),
         ),
     )
-    per_route = pairs.groupBy("route_id").agg(
+    return pairs.groupBy("route_id", "route_device").agg(
         F.count("km").alias("matched_pairs"),
         F.avg("km").alias("mean_km"),
         F.max("km").alias("max_km"),
-    )
-    return per_route.join(routes.select("route_id", "deviceId"), "route_id").select(
-        "route_id", "deviceId", "matched_pairs", "mean_km", "max_km"
-    )
+    ).select("route_id", F.col("route_device").alias("deviceId"), "matched_pairs", "mean_km", "max_km")

@@ -165,47 +165,44 @@ FROM segs s LEFT JOIN km ON s.deviceId = km.deviceId AND s.segment_no = km.segme
 )
 
 
-def _positions(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    routes = read_table(spark, data_dir, "routes")
-    steps = read_table(spark, data_dir, "odometry_steps")
-    return tracks.track_positions(steps, routes), routes
+def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    return read_table(spark, data_dir, "odometry_steps"), read_table(spark, data_dir, "routes")
 
 
 def track_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each journey's track rebuilt from its origin and per-tick displacements."""
-    return _positions(spark, data_dir)[0]
+    return tracks.track_positions(*_inputs(spark, data_dir))
 
 
 def arrival_flag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each rebuilt position flagged when it has reached its route's destination."""
-    positions, routes = _positions(spark, data_dir)
-    return tracks.arrival_flags(positions, routes).drop("deviceId")
+    return tracks.arrival_flags(*_inputs(spark, data_dir)).drop("deviceId")
 
 
 def trip_until_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each journey's positions before its first arrival."""
-    return tracks.trip_until_arrival(*_positions(spark, data_dir))
+    return tracks.trip_until_arrival(*_inputs(spark, data_dir))
 
 
 def first_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
     """When and where each arriving journey first arrived, and steps before it."""
-    return tracks.first_arrival(*_positions(spark, data_dir))
+    return tracks.first_arrival(*_inputs(spark, data_dir))
 
 
 def trip_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Great-circle distance along each rebuilt journey track."""
-    return tracks.trip_distance(*_positions(spark, data_dir))
+    return tracks.trip_distance(*_inputs(spark, data_dir))
 
 
 def route_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distance still to go from each rebuilt position to its destination."""
-    return tracks.route_progress(*_positions(spark, data_dir))
+    return tracks.route_progress(*_inputs(spark, data_dir))
 
 
 def track_vs_gps_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each rebuilt track drifts from GPS fixes at the same instants."""
-    positions, routes = _positions(spark, data_dir)
-    return tracks.track_vs_gps_drift(positions, read_table(spark, data_dir, "gps_data"), routes)
+    steps, routes = _inputs(spark, data_dir)
+    return tracks.track_vs_gps_drift(steps, routes, read_table(spark, data_dir, "gps_data"))
 
 
 def trip_segments(spark: SparkSession, data_dir: str) -> DataFrame:
