@@ -9,6 +9,8 @@ committed result read back from its sink.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -89,11 +91,13 @@ def stream_windowed_speed(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_device_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each device's latest GPS position, upserted from the GPS stream."""
     work = new_work_dir(spark, "device-state")
-    records = record_broker(data_dir).read_stream(spark, [GPS_DATA])
-    stateful.start_changes(
-        stateful.device_state(records), f"{work}/changes", f"{work}/_checkpoints/changes"
+    database = f"fleet_{uuid.uuid4().hex[:10]}"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    table = f"{database}.device_state"
+    stateful.start_device_state(
+        spark, record_broker(data_dir), table, f"{work}/device_state", f"{work}/_checkpoints/device_state"
     ).awaitTermination()
-    return stateful.latest_per_key(spark, f"{work}/changes", stateful.DEVICE_STATE_SCHEMA, ["deviceId"])
+    return spark.table(table).select(*stateful.DEVICE_STATE_SCHEMA.fieldNames())
 
 
 def stream_quarantine_malformed(spark: SparkSession, data_dir: str) -> DataFrame:

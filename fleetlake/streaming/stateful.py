@@ -76,13 +76,18 @@ def latest_per_key(spark: SparkSession, folder: str, schema: T.StructType, keys:
     return latest.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in values])
 
 
-def windowed_speed(vehicle: DataFrame, window: str = "5 minutes") -> DataFrame:
+def windowed_speed(vehicle: DataFrame, window: str = "5 minutes", lateness: str | None = None) -> DataFrame:
     """Per device and tumbling event-time window: readings, moving, mean and max speed.
 
-    No watermark: late records still update their window, as the batch
-    refresh would count them.
+    By default there is no watermark: late records still update their
+    window, as the batch refresh would count them, and the state keeps every
+    window. ``lateness`` (for example ``"2 days"``) sets a watermark instead,
+    so state for windows older than that is dropped along with records that
+    arrive later still.
     """
     rows = vehicle.where(F.col("deviceId").isNotNull() & F.col("timestamp").isNotNull())
+    if lateness is not None:
+        rows = rows.withWatermark("timestamp", lateness)
     moving = is_moving(F.col("speed"))
     return rows.groupBy("deviceId", F.window("timestamp", window).alias("w")).agg(
         F.count(F.lit(1)).alias("readings"),
@@ -146,6 +151,61 @@ def device_state(records: DataFrame) -> DataFrame:
     )
 
 
+def upsert_snapshot(
+    spark: SparkSession,
+    table: str,
+    root: str,
+    updates: DataFrame,
+    keys: list[str],
+    batch_id: int,
+) -> None:
+    """Upsert ``updates`` into ``table`` by ``keys``: changed keys replaced, new ones added.
+
+    The new contents go to a version folder named for the batch, and the
+    table is then pointed at it, so readers see the old or the new snapshot.
+    A replayed batch finds the table already at its version and does nothing.
+    Each batch rewrites one row per key, so keep this for key sets of bounded
+    size, such as one row per device.
+    """
+    location = f"{root.rstrip('/')}/v-{batch_id:012d}"
+    if spark.catalog.tableExists(table):
+        current_location = (
+            spark.sql(f"DESCRIBE TABLE EXTENDED {table}")
+            .where(F.col("col_name") == "Location")
+            .select("data_type")
+            .first()[0]
+        )
+        if current_location.rstrip("/").endswith(location.rsplit("/", 1)[-1]):
+            return
+        current = spark.table(table)
+        kept = current.join(updates.select(*keys), keys, "left_anti")
+        kept.unionByName(updates.select(*current.columns)).write.mode("overwrite").parquet(location)
+        spark.sql(f"ALTER TABLE {table} SET LOCATION '{location}'")
+    else:
+        updates.write.mode("overwrite").parquet(location)
+        spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{location}'")
+
+
+def start_device_state(
+    spark: SparkSession,
+    broker: Broker,
+    table: str,
+    root: str,
+    checkpoint: str,
+    available_now: bool = True,
+) -> StreamingQuery:
+    """Keep ``table`` holding each device's latest position, upserted per micro-batch."""
+    changed = device_state(broker.read_stream(spark, [GPS_DATA]))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        upsert_snapshot(spark, table, root, batch, ["deviceId"], batch_id)
+
+    writer = changed.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write)
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.start()
+
+
 DEVICE_STATE_SCHEMA = T.StructType(
     [
         T.StructField("deviceId", T.StringType()),
@@ -344,6 +404,8 @@ __all__ = [
     "ingest_with_quarantine",
     "live_fact_trip",
     "start_changes",
+    "start_device_state",
+    "upsert_snapshot",
     "latest_per_key",
     "start_to_parquet",
 ]

@@ -75,12 +75,16 @@ def test_windowed_speed_matches_batch(spark, split_broker):
 def test_device_state_matches_batch(spark, split_broker):
     broker, records = split_broker
     work = _work(spark)
-    stateful.start_changes(
-        stateful.device_state(broker.read_stream(spark, [GPS_DATA])), f"{work}/changes", f"{work}/ck"
-    ).awaitTermination()
-    got = stateful.latest_per_key(spark, f"{work}/changes", stateful.DEVICE_STATE_SCHEMA, ["deviceId"])
+    table = f"default.device_state_{os.path.basename(work).replace('-', '_')}"
+    stateful.start_device_state(spark, broker, table, f"{work}/state", f"{work}/ck").awaitTermination()
+    got = spark.table(table).select(*stateful.DEVICE_STATE_SCHEMA.fieldNames())
     batch = stateful.device_state(records.where(F.col("topic") == GPS_DATA))
     assert rows_of(got) == rows_of(batch)
+    versions = [d for d in os.listdir(f"{work}/state") if d.startswith("v-")]
+    assert len(versions) > 1
+    # A restart with no new records changes nothing.
+    stateful.start_device_state(spark, broker, table, f"{work}/state", f"{work}/ck").awaitTermination()
+    assert rows_of(spark.table(table).select(*stateful.DEVICE_STATE_SCHEMA.fieldNames())) == rows_of(batch)
 
 
 def test_arrival_alerts_match_batch(spark, split_broker, mid_dir):
