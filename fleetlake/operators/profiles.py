@@ -278,3 +278,15 @@ def fact_trip_coverage(fact: DataFrame) -> DataFrame:
         F.count("gps_location").alias("rows_with_location"),
         F.count("temperature").alias("rows_with_weather"),
     )
+
+
+def daily_feed_coverage(fact: DataFrame) -> DataFrame:
+    """Per UTC day of fact_trip: fact rows, rows with a GPS location, rows with weather."""
+    return (
+        fact.groupBy(utc_date(F.col("trip_timestamp")).alias("trip_date"))
+        .agg(
+            F.count(F.lit(1)).alias("fact_rows"),
+            F.count("gps_location").alias("rows_with_location"),
+            F.count("temperature").alias("rows_with_weather"),
+        )
+    )

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlake.functions.geo import haversine_km, usable_fix
-from fleetlake.functions.timeparts import MICROS_PER_SECOND, seconds_between
+from fleetlake.functions.timeparts import MICROS_PER_SECOND, seconds_between, utc_date
 from fleetlake.operators.asof import asof_join
 from fleetlake.operators.ordered import DEFAULT_BUCKET_SECONDS, bucket_column, ordered_scan
 from fleetlake.operators.profiles import with_coordinates
@@ -136,3 +136,34 @@ def trip_summary(
         "max_speed",
         F.coalesce(F.col("gps_km"), F.lit(0.0)).alias("gps_km"),
     )
+
+
+def device_daily_distance(gps: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+    """Per device and UTC day: usable fixes and km between consecutive fixes.
+
+    Fixes with a null device, time or coordinate, or at 0.0, 0.0, are left
+    out. Consecutive fixes of a device, in (timestamp, id) order with null
+    ids last, form legs; a leg counts on the day of its later fix. The
+    previous fix comes from the bucketed scan, so a device sending a third of
+    all fixes is still spread over many tasks.
+    """
+    fixes = with_coordinates(gps).where(
+        F.col("deviceId").isNotNull()
+        & F.col("timestamp").isNotNull()
+        & usable_fix(F.col("latitude"), F.col("longitude"))
+    ).select("deviceId", "timestamp", "id", "latitude", "longitude")
+    legs = ordered_scan(
+        fixes,
+        by=["deviceId"],
+        order=[F.col("timestamp"), F.col("id").isNull(), F.col("id")],
+        time_col="timestamp",
+        previous={"prev": F.struct(F.col("latitude").alias("lat"), F.col("longitude").alias("lon"))},
+        bucket_seconds=bucket_seconds,
+    )
+    return legs.groupBy("deviceId", utc_date(F.col("timestamp")).alias("day")).agg(
+        F.count(F.lit(1)).alias("fixes"),
+        F.coalesce(
+            F.sum(haversine_km(F.col("prev.lat"), F.col("prev.lon"), F.col("latitude"), F.col("longitude"))),
+            F.lit(0.0),
+        ).alias("km"),
+    )

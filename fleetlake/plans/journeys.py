@@ -215,3 +215,23 @@ def trip_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments.trip_summary(
         read_table(spark, data_dir, "vehicle_data"), read_table(spark, data_dir, "gps_data")
     )
+
+
+DEVICE_DAILY_DISTANCE_SQL = """
+WITH fixes AS (
+  SELECT id, deviceId, timestamp, lat, lon FROM (
+    SELECT id, deviceId, timestamp, """ + _LAT + """ AS lat, """ + _LON + """ AS lon FROM gps_data)
+  WHERE deviceId IS NOT NULL AND timestamp IS NOT NULL
+    AND lat IS NOT NULL AND lon IS NOT NULL AND NOT (lat = 0 AND lon = 0)),
+legs AS (
+  SELECT deviceId, CAST(make_timestamp(epoch_us(timestamp)) AS DATE) AS day,
+         """ + haversine_sql("lag(lat) OVER w", "lag(lon) OVER w", "lat", "lon") + """ AS km
+  FROM fixes
+  WINDOW w AS (PARTITION BY deviceId ORDER BY timestamp, id NULLS LAST))
+SELECT deviceId, day, count(*) AS fixes, coalesce(sum(km), 0) AS km FROM legs GROUP BY 1, 2
+"""
+
+
+def device_daily_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Km each device drove per UTC day, from consecutive usable GPS fixes."""
+    return segments.device_daily_distance(read_table(spark, data_dir, "gps_data"))

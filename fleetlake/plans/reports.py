@@ -260,3 +260,15 @@ def reading_id_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def orphan_feed_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """GPS and weather readings that never reach fact_trip."""
     return quality.orphan_feed_readings(*read_feeds(spark, data_dir))
+
+
+DAILY_FEED_COVERAGE_SQL = _FACT_CTE + """
+SELECT CAST(make_timestamp(epoch_us(trip_timestamp)) AS DATE) AS trip_date, count(*) AS fact_rows,
+       count(gps_location) AS rows_with_location, count(temperature) AS rows_with_weather
+FROM fact GROUP BY 1
+"""
+
+
+def daily_feed_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC day, fact rows and how many carry GPS and weather."""
+    return profiles.daily_feed_coverage(fact.fact_trip(*read_feeds(spark, data_dir)))

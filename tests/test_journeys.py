@@ -19,6 +19,7 @@ CASES = [
     (journeys.track_vs_gps_drift, journeys.TRACK_VS_GPS_DRIFT_SQL),
     (journeys.trip_segments, journeys.TRIP_SEGMENTS_SQL),
     (journeys.trip_summary, journeys.TRIP_SUMMARY_SQL),
+    (journeys.device_daily_distance, journeys.DEVICE_DAILY_DISTANCE_SQL),
 ]
 
 

@@ -25,6 +25,7 @@ CASES = [
     (reports.duplicate_readings, reports.DUPLICATE_READINGS_SQL),
     (reports.reading_id_conflicts, reports.READING_ID_CONFLICTS_SQL),
     (reports.orphan_feed_readings, reports.ORPHAN_FEED_READINGS_SQL),
+    (reports.daily_feed_coverage, reports.DAILY_FEED_COVERAGE_SQL),
 ]
 
 
