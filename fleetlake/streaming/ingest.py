@@ -46,8 +46,16 @@ def start_to_parquet(
     name: str | None = None,
     available_now: bool = True,
     processing_time: str | None = None,
+    files_per_batch: int | None = None,
 ) -> StreamingQuery:
-    """Append a stream to a Parquet folder with its own checkpoint."""
+    """Append a stream to a Parquet folder with its own checkpoint.
+
+    ``files_per_batch`` caps the files each micro-batch writes by merging
+    its partitions without a shuffle, so small batches do not leave a
+    swarm of tiny files.
+    """
+    if files_per_batch:
+        frame = frame.coalesce(files_per_batch)
     writer = (
         frame.writeStream.format("parquet")
         .outputMode("append")
@@ -70,6 +78,7 @@ def land_feed(
     landing: Landing,
     available_now: bool = True,
     processing_time: str | None = None,
+    files_per_batch: int | None = None,
 ) -> StreamingQuery:
     """Start the ingest of one feed into ``landing``."""
     feed_schema(feed)
@@ -80,6 +89,7 @@ def land_feed(
         None,
         available_now,
         processing_time,
+        files_per_batch,
     )
 
 
