@@ -14,11 +14,16 @@ import uuid
 from pyspark.sql import SparkSession
 
 #: Settings fleetlake is tuned for; a cluster sets its own partition counts.
+#: Joins are never broadcast on the planner's estimate from file sizes;
+#: AQE broadcasts a side only after its shuffle output has been measured
+#: under the adaptive threshold.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "32MB",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
