@@ -106,6 +106,10 @@ class Warehouse:
     def _new_location(self, table: str) -> str:
         return f"{self.root.rstrip('/')}/{table}/v-{uuid.uuid4().hex[:12]}"
 
+    def read(self, table_or_view: str) -> DataFrame:
+        """A raw table, staging view or mart of this warehouse, by name."""
+        return self.spark.table(self.name(table_or_view))
+
     def ensure_database(self) -> None:
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database}")
 

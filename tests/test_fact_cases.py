@@ -24,6 +24,7 @@ def _w(dev, temp=20.0, ts=T):
 
 
 def test_hand_cases(spark):
+    # Readings made up for the test, one device per case.
     vehicle = [
         _v("full"), _v("nogps"), _v("noweather"), _v("nulltemp"), _v("zerotemp"),
         _v("still", 0.0), _v("still", -5.0), _v("still", None), _v("nan", float("nan")),

@@ -13,6 +13,7 @@ UUID = re.compile(r"^[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12
 
 
 def _wide(spark):
+    # Wide readings made up for the test, including an all-null one.
     t = datetime(2026, 3, 2, 8, 0, tzinfo=timezone.utc)
     rows = [
         (1, "dev-1", t, 50.0, "North-West", "make-1", "model-1", 2011, None, 33.9, -5.0, 12.5, "Sunny", 0.0, 50.0, 3.0),

@@ -18,6 +18,7 @@ BASE = datetime(2026, 3, 2, tzinfo=timezone.utc)
 
 
 def _rows(seed: int, n: int):
+    # Random readings made up for the test, with ties and a hot key.
     rnd = random.Random(seed)
     rows = []
     for i in range(n):
