@@ -18,6 +18,7 @@ from fleetlake.operators.asof import asof_join
 from fleetlake.operators.ordered import DEFAULT_BUCKET_SECONDS, bucket_column, ordered_scan
 from fleetlake.operators.profiles import with_coordinates
 from fleetlake.operators.staging import is_moving
+from fleetlake.session import materialize
 
 DEFAULT_GAP_SECONDS = 300
 
@@ -86,15 +87,18 @@ def trip_summary(
     GPS fixes are placed in segments by an as-of join on the segment start
     (segments of a device never overlap) and kept when not after its end.
     Consecutive fixes of a segment, in (timestamp, id) order, are paired by
-    the bucketed scan.
+    the bucketed scan. The segment table, one row per segment, is read by two
+    later steps, so it is materialised once in the shared checkpoint folder.
     """
     labelled = label_segments(vehicle, gap_seconds, bucket_seconds)
     moving = is_moving(F.col("speed"))
-    segments = labelled.groupBy("deviceId", "segment_no").agg(
-        F.min("timestamp").alias("start_ts"),
-        F.max("timestamp").alias("end_ts"),
-        F.avg(F.when(moving, F.col("speed"))).alias("avg_speed"),
-        F.max(F.when(moving, F.col("speed"))).alias("max_speed"),
+    segments = materialize(
+        labelled.groupBy("deviceId", "segment_no").agg(
+            F.min("timestamp").alias("start_ts"),
+            F.max("timestamp").alias("end_ts"),
+            F.avg(F.when(moving, F.col("speed"))).alias("avg_speed"),
+            F.max(F.when(moving, F.col("speed"))).alias("max_speed"),
+        )
     )
     fixes = with_coordinates(gps).where(
         F.col("deviceId").isNotNull()

@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 #: Settings fleetlake is tuned for; a cluster sets its own partition counts.
 #: Joins are never broadcast on the planner's estimate from file sizes;
@@ -61,3 +61,14 @@ def shared_dir(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, never-used folder path under :func:`shared_dir` for one run."""
     return f"{shared_dir(spark)}/fleetlake/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and cut its lineage.
+
+    For an intermediate result that several later steps read: it is computed
+    once, and a lost executor later on does not send Spark back through the
+    steps that produced it.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
