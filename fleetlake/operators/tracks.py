@@ -23,8 +23,9 @@ from fleetlake.functions.geo import haversine_km, quadrant_reached, usable_fix
 from fleetlake.operators.ordered import DEFAULT_BUCKET_SECONDS, bucket_column, ordered_scan
 from fleetlake.operators.profiles import with_coordinates
 
-#: Destination of the reference journey, usable as a fixed arrival point.
-REFERENCE_DESTINATION = (34.0084, -6.8539)
+#: Fixed arrival point (latitude, longitude) of the single-route journey the
+#: feeds were first built for; pass it to ``arrival_flags_fixed``.
+SINGLE_ROUTE_DESTINATION = (34.0084, -6.8539)
 
 POSITION_COLUMNS = ("step_id", "route_id", "deviceId", "timestamp", "latitude", "longitude")
 _ROUTE_COLUMNS = ("origin_lat", "origin_lon", "dest_lat", "dest_lon", "route_device")
