@@ -115,21 +115,39 @@ def trip_summary(
         payload=["end_ts"],
         bucket_seconds=bucket_seconds,
         match_col="seg",
+        keep_bucket=True,
+        left_keys_present=True,
     ).where(F.col("seg").isNotNull() & (F.col("timestamp") <= F.col("seg.end_ts")))
     placed = placed.select(
-        "deviceId", F.col("seg.segment_no").alias("segment_no"), "timestamp", "id", "latitude", "longitude"
+        "deviceId",
+        F.col("seg.segment_no").alias("segment_no"),
+        "timestamp",
+        "id",
+        "latitude",
+        "longitude",
+        bucket_column(bucket_seconds),
     )
+    # Fixes are ordered per device; a leg joins two fixes of the same segment.
+    # Segments of a device never interleave in time, so the previous fix of a
+    # segment's fix is the device's previous fix whenever they share a segment.
     legs = ordered_scan(
         placed,
-        by=["deviceId", "segment_no"],
-        order=[F.col("timestamp"), F.col("id").isNull(), F.col("id")],
+        by=["deviceId"],
+        order=[F.col("timestamp"), F.col("segment_no"), F.col("id").isNull(), F.col("id")],
         time_col="timestamp",
-        previous={"prev": F.struct(F.col("latitude").alias("lat"), F.col("longitude").alias("lon"))},
+        previous={
+            "prev": F.struct(
+                F.col("segment_no").alias("seg"), F.col("latitude").alias("lat"), F.col("longitude").alias("lon")
+            )
+        },
         bucket_seconds=bucket_seconds,
     ).select(
         "deviceId",
         "segment_no",
-        haversine_km(F.col("prev.lat"), F.col("prev.lon"), F.col("latitude"), F.col("longitude")).alias("km"),
+        F.when(
+            F.col("prev.seg") == F.col("segment_no"),
+            haversine_km(F.col("prev.lat"), F.col("prev.lon"), F.col("latitude"), F.col("longitude")),
+        ).alias("km"),
     )
     km = legs.groupBy("deviceId", "segment_no").agg(F.sum("km").alias("gps_km"))
     return segments.join(km, ["deviceId", "segment_no"], "left").select(
