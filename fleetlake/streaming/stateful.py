@@ -20,6 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 from fleetlake.functions.geo import coordinates, quadrant_reached
 from fleetlake.functions.messages import all_null, decode_feed
 from fleetlake.operators.asof import asof_join
+from fleetlake.operators.quality import decode_records
 from fleetlake.operators.staging import is_moving
 from fleetlake.schemas import FEEDS, GPS_DATA, VEHICLE_DATA, feed_schema
 from fleetlake.sources.broker import Broker
@@ -293,27 +294,22 @@ ARRIVAL_ALERT_SCHEMA = T.StructType(
 
 
 def quarantine_frames(spark: SparkSession, broker: Broker) -> tuple[DataFrame, dict[str, DataFrame]]:
-    """Malformed records of all feeds, and each feed's well-formed decoded rows."""
-    bad_parts = []
+    """Malformed records of all feeds, and each feed's well-formed decoded rows.
+
+    The quarantine stream reads the three topics from one source and decodes
+    each record once with its own topic's schema.
+    """
+    bad = decode_records(broker.read_stream(spark, list(FEEDS))).where("malformed").select(
+        "topic",
+        "partition",
+        "offset",
+        F.col("key").cast("string").alias("key_text"),
+        F.col("value").cast("string").alias("value_text"),
+    )
     good: dict[str, DataFrame] = {}
     for feed in FEEDS:
         names = feed_schema(feed).fieldNames()
-        decoded = decode_feed(
-            broker.read_stream(spark, [feed]), feed, keep=("topic", "partition", "offset", "key", "value")
-        ).withColumn("_bad", all_null(names))
-        bad_parts.append(
-            decoded.where("_bad").select(
-                "topic",
-                "partition",
-                "offset",
-                F.col("key").cast("string").alias("key_text"),
-                F.col("value").cast("string").alias("value_text"),
-            )
-        )
-        good[feed] = decoded.where(~F.col("_bad")).select(*names)
-    bad = bad_parts[0]
-    for part in bad_parts[1:]:
-        bad = bad.unionByName(part)
+        good[feed] = feed_stream(spark, broker, feed).where(~all_null(names))
     return bad, good
 
 
