@@ -33,6 +33,24 @@ _ENCODE_OPTIONS = {
 }
 
 
+def iso_timestamp_text(ts: Column) -> Column:
+    """``ts`` as zone-less ISO-8601 UTC text with six fraction digits.
+
+    Built from epoch microseconds, so the session time zone never shifts it.
+    """
+    micros = F.unix_micros(ts)
+    day = F.floor(micros / F.lit(86_400_000_000))
+    rest = micros - day * F.lit(86_400_000_000)
+    return F.format_string(
+        "%sT%02d:%02d:%02d.%06d",
+        F.date_from_unix_date(day.cast("int")).cast("string"),
+        F.floor(rest / F.lit(3_600_000_000)),
+        F.floor(F.pmod(rest, F.lit(3_600_000_000)) / F.lit(60_000_000)),
+        F.floor(F.pmod(rest, F.lit(60_000_000)) / F.lit(1_000_000)),
+        F.pmod(rest, F.lit(1_000_000)),
+    )
+
+
 def message_text(value: Column | str) -> Column:
     """Binary message value as UTF-8 text (invalid bytes become U+FFFD)."""
     col = F.col(value) if isinstance(value, str) else value

@@ -14,6 +14,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from fleetlake.schemas import MESSAGE_SCHEMA
 
@@ -120,3 +121,49 @@ def publish(messages: DataFrame, broker: Broker | None) -> None:
         F.lit(0).alias("timestampType"),
     )
     records.write.mode("append").format(broker.file_format).save(broker.location)
+
+
+def publish_stream(
+    messages: DataFrame, broker: Broker | None, checkpoint: str, available_now: bool = True
+) -> StreamingQuery:
+    """Send a stream of ``(topic, key, value)`` messages to ``broker``.
+
+    Kafka gets a ``kafka`` stream sink; a file broker gets each micro-batch
+    appended as record files with the Kafka source's columns, offsets made
+    from the batch id and the record's place in its task. Delivery is
+    at-least-once either way: a micro-batch replayed after a failure may be
+    sent again, as with any Kafka producer.
+    """
+    if broker is None or not broker.location:
+        raise PublishError("no destination broker given")
+    if "topic" not in messages.columns:
+        raise PublishError("messages have no topic column")
+    payload = messages.where(F.col("topic").isNotNull() & F.col("value").isNotNull()).select(
+        "topic", F.col("key").cast("binary").alias("key"), F.col("value").cast("binary").alias("value")
+    )
+    if broker.kind == "kafka":
+        writer = (
+            payload.writeStream.format("kafka")
+            .option("kafka.bootstrap.servers", broker.location)
+            .options(**broker.options)
+        )
+    else:
+        within_task = (1 << 33) - 1
+
+        def write(batch: DataFrame, batch_id: int) -> None:
+            batch.select(
+                "key",
+                "value",
+                "topic",
+                F.spark_partition_id().alias("partition"),
+                (F.lit(batch_id).cast("long") * F.lit(within_task + 1)
+                 + F.monotonically_increasing_id().bitwiseAND(F.lit(within_task))).alias("offset"),
+                F.current_timestamp().alias("timestamp"),
+                F.lit(0).alias("timestampType"),
+            ).write.mode("append").format(broker.file_format).save(broker.location)
+
+        writer = payload.writeStream.foreachBatch(write)
+    writer = writer.option("checkpointLocation", checkpoint)
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.start()

@@ -110,3 +110,30 @@ def test_publish_readings_round_trip(spark, small_dir):
         assert decoded.count() == expected.count()
         if feed == VEHICLE_DATA:
             assert rows_of(decoded) == rows_of(expected)
+
+
+def test_iso_timestamp_text_is_zone_free(spark):
+    from fleetlake.functions.messages import iso_timestamp_text
+
+    # Instants made up for the test, with and without a fraction.
+    rows = [(datetime(2024, 7, 3, 10, 0, 0, 123456, tzinfo=timezone.utc),), (datetime(1999, 12, 31, 23, 59, 59, tzinfo=timezone.utc),)]
+    df = spark.createDataFrame(rows, "ts timestamp")
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        texts = [r[0] for r in df.select(iso_timestamp_text(df.ts)).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert texts == ["2024-07-03T10:00:00.123456", "1999-12-31T23:59:59.000000"]
+
+
+def test_publish_stream_to_files(spark, small_dir, tmp_path):
+    from fleetlake.sources.broker import publish_stream
+
+    src = str(tmp_path / "src")
+    read_table(spark, small_dir, VEHICLE_DATA).write.parquet(src)
+    stream = spark.readStream.schema(feed_schema(VEHICLE_DATA)).parquet(src)
+    target = Broker.files(str(tmp_path / "broker"))
+    publish_stream(encode_feed(stream, VEHICLE_DATA), target, str(tmp_path / "ck")).awaitTermination()
+    published = target.read_batch(spark, [VEHICLE_DATA])
+    assert published.count() == read_table(spark, small_dir, VEHICLE_DATA).dropna(how="all").count()
