@@ -29,18 +29,25 @@ from fleetlake.streaming.ingest import Landing, feed_stream, run_queries, start_
 BATCH_ID = "batch_id"
 
 
-def dedup_messages(records: DataFrame) -> DataFrame:
+def dedup_messages(records: DataFrame, retention: str | None = None) -> DataFrame:
     """One record per distinct keyed ``(topic, key, value)``; unkeyed ones all kept.
 
     The dedup state holds ``(topic, key, sha-256 of value)`` only, not the
-    values, and has no time limit: a resend is dropped however late.
+    values. By default it has no time limit: a resend is dropped however
+    late. ``retention`` (for example ``"7 days"``, the broker's own
+    retention) instead forgets a message that long after the latest broker
+    time seen, bounding the state; a resend later than that passes again.
     """
-    keyed = (
-        records.where(F.col("key").isNotNull() & F.col("value").isNotNull())
-        .withColumn("_value_hash", F.sha2(F.col("value"), 256))
-        .dropDuplicates(["topic", "key", "_value_hash"])
-        .select("topic", "key", "value")
+    keyed = records.where(F.col("key").isNotNull() & F.col("value").isNotNull()).withColumn(
+        "_value_hash", F.sha2(F.col("value"), 256)
     )
+    if retention is None:
+        keyed = keyed.dropDuplicates(["topic", "key", "_value_hash"])
+    else:
+        keyed = keyed.withWatermark("timestamp", retention).dropDuplicatesWithinWatermark(
+            ["topic", "key", "_value_hash"]
+        )
+    keyed = keyed.select("topic", "key", "value")
     unkeyed = records.where(F.col("key").isNull() | F.col("value").isNull()).select("topic", "key", "value")
     return keyed.unionByName(unkeyed)
 

@@ -120,3 +120,20 @@ def test_incremental_merge_equals_rebuild(spark, small_dir):
     once = rows_of(wh.merge_fact_trip_by_day(new).select(*FACT_TRIP_SCHEMA.fieldNames()))
     twice = rows_of(wh.merge_fact_trip_by_day(new).select(*FACT_TRIP_SCHEMA.fieldNames()))
     assert once == twice == rows_of(fact_trip(*feeds.values()))
+
+
+def test_late_rows_join_up_at_next_refresh(spark, small_dir):
+    root = _scratch(spark)
+    feeds = {f: read_table(spark, small_dir, f) for f in FEEDS}
+    early = F.xxhash64(*feeds["gps_data"].columns) % 3 != 0
+    for feed, rows in feeds.items():
+        part = rows.where(early) if feed == "gps_data" else rows
+        part.write.parquet(f"{root}/{feed}")
+    folders = [f"{root}/{feed}" for feed in FEEDS]
+    wh = _warehouse(spark)
+    located_before = wh.refresh(folders).where("gps_location IS NOT NULL").count()
+    # The held-back GPS rows land late, as a new file in the same folder.
+    feeds["gps_data"].where(~early).write.mode("append").parquet(f"{root}/gps_data")
+    mart = wh.refresh(folders)
+    assert rows_of(mart) == rows_of(fact_trip(*feeds.values()))
+    assert mart.where("gps_location IS NOT NULL").count() > located_before
