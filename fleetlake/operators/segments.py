@@ -189,3 +189,54 @@ def device_daily_distance(gps: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_S
             F.lit(0.0),
         ).alias("km"),
     )
+
+
+def feed_gap_runs(fact: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+    """Per device: fact rows, rows without GPS or weather, and the longest such runs.
+
+    Rows with a device and time are ordered by (trip_timestamp, vehicle_id,
+    nulls last). A running count of rows that have GPS numbers the islands;
+    rows without GPS that share a number form one run, so run lengths come
+    from a grouped count, not from a per-device window. The same for
+    weather. Devices with no gap get 0.
+    """
+    rows = fact.where(F.col("deviceId").isNotNull() & F.col("trip_timestamp").isNotNull()).select(
+        "deviceId",
+        "trip_timestamp",
+        "vehicle_id",
+        F.col("gps_location").isNotNull().alias("has_gps"),
+        F.col("temperature").isNotNull().alias("has_weather"),
+    )
+    scanned = ordered_scan(
+        rows,
+        by=["deviceId"],
+        order=[F.col("trip_timestamp"), F.col("vehicle_id").isNull(), F.col("vehicle_id")],
+        time_col="trip_timestamp",
+        running_sums={
+            "gps_island": F.col("has_gps").cast("bigint"),
+            "weather_island": F.col("has_weather").cast("bigint"),
+        },
+        bucket_seconds=bucket_seconds,
+    )
+
+    def longest(flag: str, island: str, name: str) -> DataFrame:
+        runs = scanned.where(~F.col(flag)).groupBy("deviceId", island).agg(F.count(F.lit(1)).alias("n"))
+        return runs.groupBy("deviceId").agg(F.max("n").alias(name))
+
+    totals = scanned.groupBy("deviceId").agg(
+        F.count(F.lit(1)).alias("fact_rows"),
+        F.count_if(~F.col("has_gps")).alias("rows_without_gps"),
+        F.count_if(~F.col("has_weather")).alias("rows_without_weather"),
+    )
+    return (
+        totals.join(longest("has_gps", "gps_island", "longest_gps_gap"), "deviceId", "left")
+        .join(longest("has_weather", "weather_island", "longest_weather_gap"), "deviceId", "left")
+        .select(
+            "deviceId",
+            "fact_rows",
+            "rows_without_gps",
+            F.coalesce(F.col("longest_gps_gap"), F.lit(0)).cast("bigint").alias("longest_gps_gap"),
+            "rows_without_weather",
+            F.coalesce(F.col("longest_weather_gap"), F.lit(0)).cast("bigint").alias("longest_weather_gap"),
+        )
+    )

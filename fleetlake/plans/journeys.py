@@ -8,8 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetlake.operators import segments, tracks
-from fleetlake.sources.tables import read_table
+from fleetlake.operators import fact, segments, tracks
+from fleetlake.sources.tables import read_feeds, read_table
 
 _HAV = (
     "2 * 6371.0 * asin(sqrt(pow(sin(radians({la2} - {la1}) / 2), 2) + "
@@ -235,3 +235,37 @@ SELECT deviceId, day, count(*) AS fixes, coalesce(sum(km), 0) AS km FROM legs GR
 def device_daily_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Km each device drove per UTC day, from consecutive usable GPS fixes."""
     return segments.device_daily_distance(read_table(spark, data_dir, "gps_data"))
+
+
+FEED_GAP_RUNS_SQL = """
+WITH fact AS (
+  SELECT v.id AS vehicle_id, v.deviceId, v.timestamp AS trip_timestamp,
+         g.location AS gps_location, w.temperature
+  FROM (SELECT * FROM vehicle_data WHERE speed > 0 AND NOT isnan(speed)) v
+  LEFT JOIN gps_data g ON v.deviceId = g.deviceId AND v.timestamp = g.timestamp
+  LEFT JOIN (SELECT * FROM weather_data WHERE temperature IS NOT NULL) w
+         ON v.deviceId = w.deviceId AND v.timestamp = w.timestamp),
+r AS (SELECT deviceId, trip_timestamp, vehicle_id, gps_location IS NOT NULL AS g,
+             temperature IS NOT NULL AS w
+      FROM fact WHERE deviceId IS NOT NULL AND trip_timestamp IS NOT NULL),
+s AS (SELECT *,
+        sum(CAST(g AS BIGINT)) OVER (PARTITION BY deviceId ORDER BY trip_timestamp, vehicle_id NULLS LAST
+                                     ROWS UNBOUNDED PRECEDING) AS gi,
+        sum(CAST(w AS BIGINT)) OVER (PARTITION BY deviceId ORDER BY trip_timestamp, vehicle_id NULLS LAST
+                                     ROWS UNBOUNDED PRECEDING) AS wi
+      FROM r),
+gr AS (SELECT deviceId, max(n) AS longest FROM
+        (SELECT deviceId, gi, count(*) AS n FROM s WHERE NOT g GROUP BY 1, 2) GROUP BY 1),
+wr AS (SELECT deviceId, max(n) AS longest FROM
+        (SELECT deviceId, wi, count(*) AS n FROM s WHERE NOT w GROUP BY 1, 2) GROUP BY 1),
+t AS (SELECT deviceId, count(*) AS fact_rows, count(*) FILTER (WHERE NOT g) AS rows_without_gps,
+             count(*) FILTER (WHERE NOT w) AS rows_without_weather FROM s GROUP BY 1)
+SELECT t.deviceId, t.fact_rows, t.rows_without_gps, coalesce(gr.longest, 0) AS longest_gps_gap,
+       t.rows_without_weather, coalesce(wr.longest, 0) AS longest_weather_gap
+FROM t LEFT JOIN gr ON t.deviceId = gr.deviceId LEFT JOIN wr ON t.deviceId = wr.deviceId
+"""
+
+
+def feed_gap_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per device, readings without GPS or weather and the longest run of each."""
+    return segments.feed_gap_runs(fact.fact_trip(*read_feeds(spark, data_dir)))

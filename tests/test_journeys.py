@@ -7,7 +7,7 @@ from conftest import assert_same_rows
 
 from fleetlake.plans import journeys
 
-TABLES = ("vehicle_data", "gps_data", "routes", "odometry_steps")
+TABLES = ("vehicle_data", "gps_data", "weather_data", "routes", "odometry_steps")
 
 CASES = [
     (journeys.track_positions, journeys.TRACK_POSITIONS_SQL),
@@ -20,6 +20,7 @@ CASES = [
     (journeys.trip_segments, journeys.TRIP_SEGMENTS_SQL),
     (journeys.trip_summary, journeys.TRIP_SUMMARY_SQL),
     (journeys.device_daily_distance, journeys.DEVICE_DAILY_DISTANCE_SQL),
+    (journeys.feed_gap_runs, journeys.FEED_GAP_RUNS_SQL),
 ]
 
 
