@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from conftest import duck_rows, rows_of
+from rowcheck import duck_rows, rows_of
 
 from fleetlake.plans import marts
 from fleetlake.schemas import FACT_TRIP_SCHEMA

@@ -6,7 +6,7 @@ import json
 from datetime import datetime, timezone
 
 import pytest
-from conftest import rows_of
+from rowcheck import rows_of
 
 from fleetlake.functions.messages import decode_feed, encode_feed
 from fleetlake.plans import streams

@@ -6,7 +6,7 @@ import os
 import tempfile
 
 import pytest
-from conftest import rows_of
+from rowcheck import rows_of
 from pyspark.sql import functions as F
 
 from fleetlake.functions.messages import decode_feed

@@ -8,7 +8,7 @@ import tempfile
 import uuid
 
 import pytest
-from conftest import rows_of
+from rowcheck import rows_of
 from pyspark.sql import functions as F
 
 from fleetlake.operators.fact import fact_trip
