@@ -77,3 +77,37 @@ def test_asof_join_matches_brute_force(spark):
         want[lid] = best
     assert len(out) == len(left)
     assert got == want
+
+
+def test_ordered_scan_property(spark):
+    from hypothesis import HealthCheck, given, settings
+    from hypothesis import strategies as st
+
+    row = st.tuples(st.sampled_from(["a", "b", "hot"]), st.integers(0, 5 * 3600), st.integers(-3, 3))
+
+    @settings(max_examples=12, deadline=None, suppress_health_check=list(HealthCheck))
+    @given(rows=st.lists(row, min_size=1, max_size=60), bucket=st.sampled_from([1, 7, 60, 900, 7200]))
+    def check(rows, bucket):
+        # Readings made up by the property generator.
+        data = [(i, k, BASE + timedelta(seconds=t), float(x)) for i, (k, t, x) in enumerate(rows)]
+        df = spark.createDataFrame(data, "rid long, key string, ts timestamp, x double")
+        out = ordered_scan(
+            df,
+            by=["key"],
+            order=[F.col("ts"), F.col("rid")],
+            time_col="ts",
+            previous={"prev_rid": F.col("rid")},
+            running_sums={"cum": F.col("x")},
+            bucket_seconds=bucket,
+        ).collect()
+        got = {r["rid"]: (r["prev_rid"], r["cum"]) for r in out}
+        want = {}
+        for key in {d[1] for d in data}:
+            total, prev = 0.0, None
+            for d in sorted((d for d in data if d[1] == key), key=lambda d: (d[2], d[0])):
+                total += d[3]
+                want[d[0]] = (prev, total)
+                prev = d[0]
+        assert got == want
+
+    check()
