@@ -113,13 +113,20 @@ class Warehouse:
     def ensure_database(self) -> None:
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database}")
 
-    def create_table(self, table: str, schema: T.StructType, partition_by: str | None = None) -> None:
-        """Create ``table`` with its declared schema if absent."""
+    def create_table(
+        self, table: str, schema: T.StructType, partition_by: str | None = None, location: str | None = None
+    ) -> None:
+        """Create ``table`` with its declared schema if absent.
+
+        Unpartitioned tables list their folder recursively, Parquet files
+        only, so a table can sit directly on a landing folder.
+        """
         self.ensure_database()
         part = f" PARTITIONED BY ({partition_by})" if partition_by else ""
+        opts = "" if partition_by else " OPTIONS (recursiveFileLookup 'true', pathGlobFilter '*.parquet')"
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.name(table)} ({_ddl(schema)}) USING parquet{part} "
-            f"LOCATION '{self._new_location(table)}'"
+            f"CREATE TABLE IF NOT EXISTS {self.name(table)} ({_ddl(schema)}) USING parquet{opts}{part} "
+            f"LOCATION '{location or self._new_location(table)}'"
         )
 
     def create_raw_table(self, feed: str) -> None:
@@ -152,18 +159,32 @@ class Warehouse:
         self.replace_raw_tables({feed: frame})
         return self.spark.table(self.name(feed))
 
-    def load_raw(self, landing_folders: list[str]) -> None:
+    def load_raw(self, landing_folders: list[str], copy: bool = True) -> None:
         """Load everything landed into the raw tables named by the folders."""
-        self.replace_raw_tables(lake_scan(self.spark, landing_folders))
+        if copy:
+            self.replace_raw_tables(lake_scan(self.spark, landing_folders))
+        else:
+            frames = lake_scan(self.spark, landing_folders)
+            self.load_raw_feeds({feed: folder for feed, folder in zip(frames, landing_folders)}, copy=False)
 
-    def load_raw_feeds(self, folders: dict[str, str]) -> None:
+    def load_raw_feeds(self, folders: dict[str, str], copy: bool = True) -> None:
         """Load each feed's landing folder (``feed -> folder``) into its raw table.
 
         All folders are resolved first: a missing one raises before any
-        table is replaced.
+        table is replaced. With ``copy=False`` nothing is rewritten: each raw
+        table is pointed at its landing folder, read with the declared schema
+        (``year`` widens from INT to BIGINT on read), so the table always
+        holds everything committed there. That keeps an hourly refresh of a
+        large history from copying the raw data each time.
         """
         frames = {feed: read_landing(self.spark, folder, feed) for feed, folder in folders.items()}
-        self.replace_raw_tables(frames)
+        if copy:
+            self.replace_raw_tables(frames)
+            return
+        for feed, folder in folders.items():
+            self.create_table(feed, raw_schema(feed), location=folder)
+        for feed, folder in folders.items():
+            self._point(feed, folder)
 
     def publish_staging_views(self) -> dict[str, str]:
         """(Re)create the three staging views; they read the raw tables live."""
@@ -187,17 +208,18 @@ class Warehouse:
         self._point(MART, location)
         return self.spark.table(self.name(MART))
 
-    def refresh(self, landing_folders: list[str] | dict[str, str]) -> DataFrame:
+    def refresh(self, landing_folders: list[str] | dict[str, str], copy: bool = True) -> DataFrame:
         """Rebuild raw tables, views and the mart from everything landed.
 
         ``landing_folders`` is a list of folders named after their feeds, or
         a mapping from feed to folder. Safe to repeat: a run without new
-        landed rows gives the same tables.
+        landed rows gives the same tables. ``copy=False`` attaches the raw
+        tables to the landing folders instead of copying them.
         """
         if isinstance(landing_folders, dict):
-            self.load_raw_feeds(landing_folders)
+            self.load_raw_feeds(landing_folders, copy)
         else:
-            self.load_raw(landing_folders)
+            self.load_raw(landing_folders, copy)
         self.publish_staging_views()
         return self.rebuild_mart()
 

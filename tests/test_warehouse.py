@@ -137,3 +137,14 @@ def test_late_rows_join_up_at_next_refresh(spark, small_dir):
     mart = wh.refresh(folders)
     assert rows_of(mart) == rows_of(fact_trip(*feeds.values()))
     assert mart.where("gps_location IS NOT NULL").count() > located_before
+
+
+def test_attached_raw_tables_match_copies(spark, small_dir, landed):
+    copied = rows_of(_warehouse(spark).refresh(landed))
+    wh = _warehouse(spark)
+    attached = wh.refresh(landed, copy=False)
+    assert rows_of(attached) == copied
+    assert dict(wh.read(VEHICLE_DATA).dtypes)["year"] == "bigint"
+    assert wh.read(VEHICLE_DATA).count() == read_table(spark, small_dir, VEHICLE_DATA).count()
+    with pytest.raises(Exception):
+        wh.refresh(landed[:2] + [landed[2] + "-missing"], copy=False)
