@@ -1,11 +1,15 @@
 """Streaming jobs beyond the plain ingest: dedup, windows, state, alerts.
 
-Results go to Parquet folders, each with its own checkpoint, so a restart
-resumes where it stopped and counts nothing twice. Aggregating jobs run in
-update mode and write each micro-batch's changed rows, tagged with the batch
-id, to a change folder; replaying a batch overwrites its own folder, so the
-write is idempotent. Readers resolve the change folder to the latest row per
-key, which is the upserted table.
+Results go to Parquet folders or tables, each with its own checkpoint, so a
+restart resumes where it stopped and counts nothing twice. Aggregating jobs
+run in update mode:
+
+* windowed speeds, whose keys grow with time, write each micro-batch's
+  changed rows to a change folder tagged with the batch id; a replayed batch
+  overwrites its own folder, and readers resolve the folder to the latest row
+  per key;
+* device state, one row per device, is upserted into a table per
+  micro-batch: a new snapshot version is written and the table repointed.
 """
 
 from __future__ import annotations
