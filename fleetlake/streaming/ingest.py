@@ -93,13 +93,20 @@ def land_feed(
     )
 
 
-def run_queries(spark: SparkSession, frames: dict[str, tuple[DataFrame, str, str]], available_now: bool = True, processing_time: str | None = None) -> dict[str, StreamingQuery]:
+def run_queries(
+    spark: SparkSession,
+    frames: dict[str, tuple[DataFrame, str, str]],
+    available_now: bool = True,
+    processing_time: str | None = None,
+    poll_seconds: int = 10,
+) -> dict[str, StreamingQuery]:
     """Start every ``(frame, folder, checkpoint)`` and run them together.
 
     All frames are built before any query starts. If a query fails to start
     or fails while running, every query is stopped and the error raised. In a
     bounded run (``available_now``) each query is awaited until it has
-    processed every available record.
+    processed every available record; otherwise they run until one of them
+    stops, and then all are stopped.
     """
     started: dict[str, StreamingQuery] = {}
     try:
@@ -109,7 +116,9 @@ def run_queries(spark: SparkSession, frames: dict[str, tuple[DataFrame, str, str
             for q in started.values():
                 q.awaitTermination()
         else:
-            spark.streams.awaitAnyTermination()
+            # Wait on these queries only, not on others the session runs.
+            while all(q.isActive for q in started.values()):
+                next(iter(started.values())).awaitTermination(poll_seconds)
             for q in started.values():
                 if q.exception() is not None:
                     raise q.exception()
