@@ -87,3 +87,40 @@ def test_fact_count_follows_match_formula(spark, small_dir):
         expected += max(m, 1) * max(n, 1)
     assert marts.fact_trip(spark, small_dir).count() == expected
 
+
+
+def test_unbounded_ingest_stops_all_when_one_ends(spark, small_dir):
+    import threading
+    import time
+
+    work = _scratch(spark)
+    read_table(spark, small_dir, "feed_messages").write.parquet(f"{work}/broker")
+    landing = ingest.Landing(f"{work}/landing")
+    errors = []
+
+    def run():
+        try:
+            ingest.run_queries(
+                spark,
+                {
+                    feed: (ingest.feed_stream(spark, Broker.files(f"{work}/broker"), feed), landing.folder(feed), landing.checkpoint(feed))
+                    for feed in ("vehicle_data", "gps_data", "weather_data")
+                },
+                available_now=False,
+                processing_time="1 second",
+                poll_seconds=1,
+            )
+        except Exception as e:
+            errors.append(e)
+
+    thread = threading.Thread(target=run)
+    thread.start()
+    deadline = time.time() + 120
+    while len(spark.streams.active) < 3 and time.time() < deadline:
+        time.sleep(0.5)
+    # Only this test's three queries run in the session now.
+    spark.streams.active[0].stop()
+    thread.join(timeout=120)
+    assert not thread.is_alive()
+    assert not spark.streams.active
+    assert not errors
