@@ -7,11 +7,10 @@ the ``TEST_DATA_DIR`` environment variable.
 from __future__ import annotations
 
 import os
-import tempfile
 
 import pytest
 
-from fleetlake.session import build_session
+from fleetlake.session import build_session, new_work_dir, shared_dir
 
 
 def data_root() -> str:
@@ -23,17 +22,20 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    checkpoints = tempfile.mkdtemp(prefix="fleetlake-tests-")
-    session = build_session(
-        "local[8]",
-        shuffle_partitions=8,
-        **{"spark.checkpoint.dir": checkpoints, "spark.driver.memory": "8g"},
-    )
+    session = build_session("local[8]", shuffle_partitions=8, **{"spark.driver.memory": "8g"})
     session.sparkContext.setLogLevel("ERROR")
+    # Uses the configured checkpoint folder; makes a local one only if unset.
+    shared_dir(session)
     yield session
     session.stop()
 
 
+@pytest.fixture(scope="session")
+def scratch_root(spark) -> str:
+    """A fresh folder for this test session under the shared checkpoint folder."""
+    return new_work_dir(spark, "tests")
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> str:
     return os.path.join(data_root(), "sf0.001")

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import json
 import os
-import tempfile
 from collections import Counter
 from datetime import datetime, timedelta, timezone
 
@@ -12,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetlake.operators.staging import is_moving
+from fleetlake.session import new_work_dir
 from fleetlake.schemas import MESSAGE_SCHEMA
 from fleetlake.sources.broker import Broker
 from fleetlake.sources.tables import read_table
@@ -19,7 +19,7 @@ from fleetlake.streaming import ingest, stateful
 
 
 def _scratch(spark) -> str:
-    return tempfile.mkdtemp(prefix="life-", dir=spark.conf.get("spark.checkpoint.dir"))
+    return new_work_dir(spark, "life")
 
 
 def test_one_failing_stream_stops_all_and_raises(spark, small_dir):

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import tempfile
 
 import pytest
 from rowcheck import rows_of
@@ -11,6 +10,7 @@ from pyspark.sql import functions as F
 
 from fleetlake.functions.messages import decode_feed
 from fleetlake.operators import quality
+from fleetlake.session import new_work_dir
 from fleetlake.schemas import FEEDS, GPS_DATA, VEHICLE_DATA, feed_schema
 from fleetlake.sources.broker import Broker
 from fleetlake.sources.tables import read_table
@@ -20,14 +20,14 @@ from fleetlake.streaming import ingest, stateful
 @pytest.fixture(scope="module")
 def split_broker(spark, mid_dir):
     """The sf0.01 broker records spread over five files, one per micro-batch."""
-    folder = tempfile.mkdtemp(prefix="broker-", dir=spark.conf.get("spark.checkpoint.dir"))
+    folder = new_work_dir(spark, "broker")
     records = read_table(spark, mid_dir, "feed_messages")
     records.repartition(5).write.mode("overwrite").parquet(folder)
     return Broker.files(folder, maxFilesPerTrigger="1"), records
 
 
 def _work(spark) -> str:
-    return tempfile.mkdtemp(prefix="stream-", dir=spark.conf.get("spark.checkpoint.dir"))
+    return new_work_dir(spark, "stream")
 
 
 def test_ingest_lands_every_record_once_across_restarts(spark, split_broker):

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import glob
 import os
-import tempfile
 import uuid
 
 import pytest
@@ -13,13 +12,14 @@ from pyspark.sql import functions as F
 
 from fleetlake.operators.fact import fact_trip
 from fleetlake.plans.warehouse import FACT_TRIP_SCHEMA, Warehouse, conform_schema, union_batches
+from fleetlake.session import new_work_dir
 from fleetlake.schemas import FEEDS, RAW_SCHEMAS, VEHICLE_DATA, VEHICLE_SCHEMA, UnknownFeedError
 from fleetlake.sources.landing import compact_landing, lake_scan, read_landing
 from fleetlake.sources.tables import read_table
 
 
 def _scratch(spark) -> str:
-    return tempfile.mkdtemp(prefix="wh-", dir=spark.conf.get("spark.checkpoint.dir"))
+    return new_work_dir(spark, "wh")
 
 
 def _warehouse(spark) -> Warehouse:
