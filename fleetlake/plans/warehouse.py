@@ -244,6 +244,11 @@ class Warehouse:
         list of dates; merging the same rows again rewrites the same days with
         the same rows.
         """
+        # Raw tables attached to landing folders gain files without a
+        # replace; drop any cached file listing so the new rows are seen.
+        for feed in FEEDS:
+            if self.spark.catalog.tableExists(self.name(feed)):
+                self.spark.catalog.refreshTable(self.name(feed))
         touched = None
         for feed, rows in new_rows.items():
             feed_schema(feed)

@@ -148,3 +148,22 @@ def test_attached_raw_tables_match_copies(spark, small_dir, landed):
     assert wh.read(VEHICLE_DATA).count() == read_table(spark, small_dir, VEHICLE_DATA).count()
     with pytest.raises(Exception):
         wh.refresh(landed[:2] + [landed[2] + "-missing"], copy=False)
+
+
+def test_incremental_merge_over_attached_landing(spark, small_dir):
+    feeds = {f: read_table(spark, small_dir, f) for f in FEEDS}
+    old_rows = F.col("id").isNull() | F.substring("id", 1, 1).isin(*"01234567")
+    root = _scratch(spark)
+    folders = {f: f"{root}/{f}" for f in FEEDS}
+    for f, rows in feeds.items():
+        rows.where(old_rows).write.parquet(folders[f])
+    wh = _warehouse(spark)
+    wh.load_raw_feeds(folders, copy=False)
+    wh.publish_staging_views()
+    wh.rebuild_fact_trip_by_day()
+    new = {f: rows.where(~old_rows) for f, rows in feeds.items()}
+    for f, rows in new.items():
+        rows.write.mode("append").parquet(folders[f])
+    once = rows_of(wh.merge_fact_trip_by_day(new).select(*FACT_TRIP_SCHEMA.fieldNames()))
+    twice = rows_of(wh.merge_fact_trip_by_day(new).select(*FACT_TRIP_SCHEMA.fieldNames()))
+    assert once == twice == rows_of(fact_trip(*feeds.values()))
