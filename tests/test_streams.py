@@ -120,3 +120,21 @@ def test_checkpoints_sit_beside_folders(spark, split_broker):
     assert os.path.isdir(landing.checkpoint(VEHICLE_DATA))
     assert os.path.isdir(os.path.join(landing.folder(VEHICLE_DATA), "_spark_metadata"))
     assert spark.read.parquet(landing.folder(VEHICLE_DATA)).schema == feed_schema(VEHICLE_DATA)
+
+
+def test_windowed_speed_restart_counts_nothing_twice(spark, mid_dir):
+    records = read_table(spark, mid_dir, "feed_messages").where(F.col("topic") == VEHICLE_DATA)
+    work = _work(spark)
+    source = f"{work}/broker"
+    early = F.col("offset") % 2 == 0
+    records.where(early).write.parquet(source)
+    broker = Broker.files(source)
+    changes, ck = f"{work}/changes", f"{work}/ck"
+    vehicle = ingest.feed_stream(spark, broker, VEHICLE_DATA)
+    stateful.start_changes(stateful.windowed_speed(vehicle), changes, ck).awaitTermination()
+    stateful.start_changes(stateful.windowed_speed(vehicle), changes, ck).awaitTermination()
+    records.where(~early).write.mode("append").parquet(source)
+    stateful.start_changes(stateful.windowed_speed(vehicle), changes, ck).awaitTermination()
+    got = stateful.latest_per_key(spark, changes, stateful.WINDOWED_SPEED_SCHEMA, ["deviceId", "window_start"])
+    batch = stateful.windowed_speed(decode_feed(records, VEHICLE_DATA))
+    assert rows_of(got) == rows_of(batch)
