@@ -118,14 +118,16 @@ def trip_summary(
         keep_bucket=True,
         left_keys_present=True,
     ).where(F.col("seg").isNotNull() & (F.col("timestamp") <= F.col("seg.end_ts")))
-    placed = placed.select(
-        "deviceId",
-        F.col("seg.segment_no").alias("segment_no"),
-        "timestamp",
-        "id",
-        "latitude",
-        "longitude",
-        bucket_column(bucket_seconds),
+    placed = materialize(
+        placed.select(
+            "deviceId",
+            F.col("seg.segment_no").alias("segment_no"),
+            "timestamp",
+            "id",
+            "latitude",
+            "longitude",
+            bucket_column(bucket_seconds),
+        )
     )
     # Fixes are ordered per device; a leg joins two fixes of the same segment.
     # Segments of a device never interleave in time, so the previous fix of a
