@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from fleetlake.functions.geo import haversine_km, quadrant_reached, usable_fix
 from fleetlake.operators.ordered import DEFAULT_BUCKET_SECONDS, bucket_column, ordered_scan
 from fleetlake.operators.profiles import with_coordinates
+from fleetlake.session import materialize
 
 #: Fixed arrival point (latitude, longitude) of the single-route journey the
 #: feeds were first built for; pass it to ``arrival_flags_fixed``.
@@ -103,7 +104,7 @@ def arrival_flags_fixed(positions: DataFrame, dest_lat: float, dest_lon: float)
 
 def _with_arrival_counts(steps: DataFrame, routes: DataFrame, bucket_seconds: int) -> DataFrame:
     """Positions with running counts: arrivals so far and positions so far."""
-    positions = route_positions(steps, routes, bucket_seconds).withColumn("arrived", _arrived())
+    positions = materialize(route_positions(steps, routes, bucket_seconds).withColumn("arrived", _arrived()))
     return ordered_scan(
         positions,
         by=["route_id"],
@@ -145,7 +146,7 @@ def trip_distance(
     steps: DataFrame, routes: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS
 ) -> DataFrame:
     """Per route: positions and great-circle km from the origin through each position."""
-    positions = route_positions(steps, routes, bucket_seconds)
+    positions = materialize(route_positions(steps, routes, bucket_seconds))
     scanned = ordered_scan(
         positions,
         by=["route_id"],
