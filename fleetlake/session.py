@@ -31,11 +31,20 @@ RECOMMENDED_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, **conf: str) -> SparkSession:
-    """A local session with :data:`RECOMMENDED_CONF`, for tools and tests."""
-    builder = SparkSession.builder.master(master).appName("fleetlake")
+def build_session(
+    master: str | None = "local[*]", shuffle_partitions: int | None = 8, **conf: str
+) -> SparkSession:
+    """A session with :data:`RECOMMENDED_CONF`.
+
+    ``master=None`` leaves the master to ``spark-submit``; a
+    ``shuffle_partitions`` of None keeps the cluster's own setting.
+    """
+    builder = SparkSession.builder.appName("fleetlake")
+    if master:
+        builder = builder.master(master)
     settings = dict(RECOMMENDED_CONF)
-    settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if shuffle_partitions:
+        settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     settings.update(conf)
     for k, v in settings.items():
         builder = builder.config(k, v)
