@@ -85,7 +85,7 @@ def main(argv: list[str] | None = None) -> int:
     run = sub.add_parser("run", help="run a report job and write its result as Parquet")
     run.add_argument("job", choices=sorted(JOBS))
     run.add_argument("--data", required=True, help="folder holding the input tables")
-    run.add_argument("--out", required=True, help="output folder, replaced")
+    run.add_argument("--out", required=True, help="new output folder; an existing one is refused")
 
     args = parser.parse_args(argv)
     spark = build_session(args.master, shuffle_partitions=None)
@@ -98,7 +98,7 @@ def main(argv: list[str] | None = None) -> int:
             [f"{root}/{feed}" for feed in FEEDS], copy=not args.attach
         )
     else:
-        JOBS[args.job](spark, args.data).write.mode("overwrite").parquet(args.out)
+        JOBS[args.job](spark, args.data).write.mode("errorifexists").parquet(args.out)
     return 0
 
 

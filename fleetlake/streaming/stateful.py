@@ -10,6 +10,11 @@ run in update mode:
   per key;
 * device state, one row per device, is upserted into a table per
   micro-batch: a new snapshot version is written and the table repointed.
+
+A sink folder given to these jobs belongs to its stream: the stream writes
+one subfolder per micro-batch and, when Spark replays a batch after a
+failure, rewrites that batch's own subfolder. Nothing else in the folder is
+touched, so give each stream a folder of its own.
 """
 
 from __future__ import annotations

@@ -22,7 +22,7 @@ def split_broker(spark, mid_dir):
     """The sf0.01 broker records spread over five files, one per micro-batch."""
     folder = new_work_dir(spark, "broker")
     records = read_table(spark, mid_dir, "feed_messages")
-    records.repartition(5).write.mode("overwrite").parquet(folder)
+    records.repartition(5).write.parquet(folder)
     return Broker.files(folder, maxFilesPerTrigger="1"), records
 
 
