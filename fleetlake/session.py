@@ -59,10 +59,13 @@ def shared_dir(spark: SparkSession) -> str:
     and registered as the checkpoint folder.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
+    registered = spark.sparkContext.getCheckpointDir()
     if not configured:
-        configured = spark.sparkContext.getCheckpointDir()
+        configured = registered
     if not configured:
         configured = tempfile.mkdtemp(prefix="fleetlake-")
+    if not registered:
+        # checkpoint() needs the folder registered with the context.
         spark.sparkContext.setCheckpointDir(configured)
     return configured.rstrip("/")
 
