@@ -79,13 +79,13 @@ def stream_dedup_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_windowed_speed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five-minute event-time windows of vehicle readings per device."""
     work = new_work_dir(spark, "windowed-speed")
-    vehicle = ingest.feed_stream(spark, record_broker(data_dir), VEHICLE_DATA)
-    stateful.start_changes(
-        stateful.windowed_speed(vehicle), f"{work}/changes", f"{work}/_checkpoints/changes"
+    database = f"fleet_{uuid.uuid4().hex[:10]}"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    table = f"{database}.windowed_speed"
+    stateful.start_windowed_speed(
+        spark, record_broker(data_dir), table, f"{work}/windowed_speed", f"{work}/_checkpoints/windowed_speed"
     ).awaitTermination()
-    return stateful.latest_per_key(
-        spark, f"{work}/changes", stateful.WINDOWED_SPEED_SCHEMA, ["deviceId", "window_start"]
-    )
+    return spark.table(table).select(*stateful.WINDOWED_SPEED_SCHEMA.fieldNames())
 
 
 def stream_device_state(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,10 +4,10 @@ Results go to Parquet folders or tables, each with its own checkpoint, so a
 restart resumes where it stopped and counts nothing twice. Aggregating jobs
 run in update mode:
 
-* windowed speeds, whose keys grow with time, write each micro-batch's
-  changed rows to a change folder tagged with the batch id; a replayed batch
-  overwrites its own folder, and readers resolve the folder to the latest row
-  per key;
+* windowed speeds, whose keys grow with time, are upserted into a table
+  partitioned by the window's UTC day, rewriting only the days a
+  micro-batch touches (``start_changes`` with ``latest_per_key`` is the
+  lighter alternative: a change folder resolved on read);
 * device state, one row per device, is upserted into a table per
   micro-batch: a new snapshot version is written and the table repointed.
 
@@ -27,12 +27,14 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetlake.functions.geo import coordinates, quadrant_reached
+from fleetlake.functions.timeparts import utc_date
 from fleetlake.functions.messages import all_null, decode_feed
 from fleetlake.operators.asof import asof_join
 from fleetlake.operators.quality import decode_records
 from fleetlake.operators.staging import is_moving
 from fleetlake.schemas import FEEDS, GPS_DATA, VEHICLE_DATA, feed_schema
 from fleetlake.sources.broker import Broker
+from fleetlake.session import materialize
 from fleetlake.streaming.ingest import Landing, feed_stream, run_queries, start_to_parquet
 
 BATCH_ID = "batch_id"
@@ -133,6 +135,74 @@ WINDOWED_SPEED_SCHEMA = T.StructType(
 )
 
 
+def upsert_partitions(
+    spark: SparkSession,
+    table: str,
+    location: str,
+    updates: DataFrame,
+    keys: list[str],
+    partition_col: str,
+) -> None:
+    """Upsert ``updates`` into a table partitioned by ``partition_col``.
+
+    Only the partitions the updates fall in are rewritten: their current rows
+    minus the updated keys, plus the updates. The merged rows are
+    materialised before the write, so the table is never read and
+    overwritten by one job. Replaying the same updates gives the same table.
+    The touched partition values are a short list (the days a micro-batch
+    touches), collected to build the filter.
+    """
+    if not spark.catalog.tableExists(table):
+        spark.sql(
+            f"CREATE TABLE {table} ({', '.join(f'`{f.name}` {f.dataType.simpleString()}' for f in updates.schema)}) "
+            f"USING parquet PARTITIONED BY ({partition_col}) LOCATION '{location}'"
+        )
+    touched = [r[0] for r in updates.select(partition_col).distinct().collect()]
+    if not touched:
+        return
+    current = spark.table(table)
+    in_touched = F.col(partition_col).isin([t for t in touched if t is not None])
+    if None in touched:
+        in_touched = in_touched | F.col(partition_col).isNull()
+    kept = current.where(in_touched).join(updates.select(*keys), keys, "left_anti")
+    merged = materialize(kept.unionByName(updates.select(*current.columns)))
+    key = "spark.sql.sources.partitionOverwriteMode"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, "dynamic")
+    try:
+        merged.write.insertInto(table, overwrite=True)
+    finally:
+        spark.conf.set(key, previous)
+
+
+def start_windowed_speed(
+    spark: SparkSession,
+    broker: Broker,
+    table: str,
+    location: str,
+    checkpoint: str,
+    window: str = "5 minutes",
+    lateness: str | None = None,
+    available_now: bool = True,
+) -> StreamingQuery:
+    """Keep ``table`` holding the windowed speeds, upserted per micro-batch.
+
+    The table is partitioned by ``window_date``, the UTC day of the window;
+    each micro-batch rewrites only the days its updated windows fall in.
+    """
+    windows = windowed_speed(feed_stream(spark, broker, VEHICLE_DATA), window, lateness).withColumn(
+        "window_date", utc_date(F.col("window_start"))
+    )
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        upsert_partitions(spark, table, location, batch, ["deviceId", "window_start"], "window_date")
+
+    writer = windows.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write)
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.start()
+
+
 def gps_positions(records: DataFrame) -> DataFrame:
     """GPS records decoded with coordinates; ``partition`` and ``offset`` kept."""
     decoded = decode_feed(records, GPS_DATA, keep=("partition", "offset"))
@@ -416,6 +486,8 @@ __all__ = [
     "ingest_with_quarantine",
     "live_fact_trip",
     "start_changes",
+    "start_windowed_speed",
+    "upsert_partitions",
     "start_device_state",
     "upsert_snapshot",
     "latest_per_key",

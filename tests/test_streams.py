@@ -138,3 +138,16 @@ def test_windowed_speed_restart_counts_nothing_twice(spark, mid_dir):
     got = stateful.latest_per_key(spark, changes, stateful.WINDOWED_SPEED_SCHEMA, ["deviceId", "window_start"])
     batch = stateful.windowed_speed(decode_feed(records, VEHICLE_DATA))
     assert rows_of(got) == rows_of(batch)
+
+
+def test_windowed_speed_table_upserts_per_day(spark, split_broker):
+    broker, records = split_broker
+    work = _work(spark)
+    table = f"default.windows_{os.path.basename(work).replace('-', '_')}"
+    stateful.start_windowed_speed(spark, broker, table, f"{work}/table", f"{work}/ck").awaitTermination()
+    got = spark.table(table).select(*stateful.WINDOWED_SPEED_SCHEMA.fieldNames())
+    batch = stateful.windowed_speed(decode_feed(records.where(F.col("topic") == VEHICLE_DATA), VEHICLE_DATA))
+    assert rows_of(got) == rows_of(batch)
+    # A restart without new records changes nothing.
+    stateful.start_windowed_speed(spark, broker, table, f"{work}/table", f"{work}/ck").awaitTermination()
+    assert rows_of(spark.table(table).select(*stateful.WINDOWED_SPEED_SCHEMA.fieldNames())) == rows_of(batch)
