@@ -13,7 +13,6 @@ Earlier version folders are kept for the operator's retention job.
 
 from __future__ import annotations
 
-import contextlib
 import datetime as dt
 import uuid
 from dataclasses import dataclass
@@ -25,6 +24,7 @@ from pyspark.sql import types as T
 from fleetlake.functions.timeparts import MICROS_PER_DAY, utc_date
 from fleetlake.operators.fact import join_staged
 from fleetlake.schemas import FACT_TRIP_SCHEMA, FEEDS, feed_schema, raw_schema
+from fleetlake.session import dynamic_partition_overwrite
 from fleetlake.sources.landing import lake_scan, read_landing
 
 _EPOCH = dt.date(1970, 1, 1)
@@ -269,20 +269,9 @@ class Warehouse:
                     & (ts < F.timestamp_micros(F.lit(start + MICROS_PER_DAY)))
                 )
         changed = self._fact_by_day().where(keep)
-        with _dynamic_partition_overwrite(self.spark):
+        with dynamic_partition_overwrite(self.spark):
             changed.write.insertInto(self.name(MART_BY_DAY), overwrite=True)
         return self.spark.table(self.name(MART_BY_DAY))
 
 
-@contextlib.contextmanager
-def _dynamic_partition_overwrite(spark: SparkSession):
-    key = "spark.sql.sources.partitionOverwriteMode"
-    previous = spark.conf.get(key)
-    spark.conf.set(key, "dynamic")
-    try:
-        yield
-    finally:
-        spark.conf.set(key, previous)
-
-
 __all__ = ["Warehouse", "conform", "conform_schema", "union_batches"]

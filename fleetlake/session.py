@@ -8,6 +8,7 @@ names in ``spark.checkpoint.dir``, so every executor sees the same files.
 
 from __future__ import annotations
 
+import contextlib
 import tempfile
 import uuid
 
@@ -84,3 +85,15 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+@contextlib.contextmanager
+def dynamic_partition_overwrite(spark: SparkSession):
+    """Within the block, an overwriting insert replaces only the partitions it writes."""
+    key = "spark.sql.sources.partitionOverwriteMode"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, "dynamic")
+    try:
+        yield
+    finally:
+        spark.conf.set(key, previous)

@@ -34,7 +34,7 @@ from fleetlake.operators.quality import decode_records
 from fleetlake.operators.staging import is_moving
 from fleetlake.schemas import FEEDS, GPS_DATA, VEHICLE_DATA, feed_schema
 from fleetlake.sources.broker import Broker
-from fleetlake.session import materialize
+from fleetlake.session import dynamic_partition_overwrite, materialize
 from fleetlake.streaming.ingest import Landing, feed_stream, run_queries, start_to_parquet
 
 BATCH_ID = "batch_id"
@@ -166,13 +166,8 @@ def upsert_partitions(
         in_touched = in_touched | F.col(partition_col).isNull()
     kept = current.where(in_touched).join(updates.select(*keys), keys, "left_anti")
     merged = materialize(kept.unionByName(updates.select(*current.columns)))
-    key = "spark.sql.sources.partitionOverwriteMode"
-    previous = spark.conf.get(key)
-    spark.conf.set(key, "dynamic")
-    try:
+    with dynamic_partition_overwrite(spark):
         merged.write.insertInto(table, overwrite=True)
-    finally:
-        spark.conf.set(key, previous)
 
 
 def start_windowed_speed(
