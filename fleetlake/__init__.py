@@ -12,4 +12,4 @@ Spark's own expressions, joins, aggregates and windows, so Catalyst plans
 the work and it scales with the cluster.
 """
 
-__all__ = ["schemas"]
+__version__ = "0.1.0"

@@ -28,4 +28,5 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_feeds(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The three landed feeds: vehicle, GPS and weather."""
-    return tuple(read_table(spark, data_dir, f) for f in FEED_SCHEMAS)  # type: ignore[return-value]
+    vehicle, gps, weather = (read_table(spark, data_dir, f) for f in FEED_SCHEMAS)
+    return vehicle, gps, weather
