@@ -80,7 +80,7 @@ def stream_windowed_speed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five-minute event-time windows of vehicle readings per device."""
     work = new_work_dir(spark, "windowed-speed")
     database = f"fleet_{uuid.uuid4().hex[:10]}"
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{work}/_database'")
     table = f"{database}.windowed_speed"
     stateful.start_windowed_speed(
         spark, record_broker(data_dir), table, f"{work}/windowed_speed", f"{work}/_checkpoints/windowed_speed"
@@ -92,7 +92,7 @@ def stream_device_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each device's latest GPS position, upserted from the GPS stream."""
     work = new_work_dir(spark, "device-state")
     database = f"fleet_{uuid.uuid4().hex[:10]}"
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{work}/_database'")
     table = f"{database}.device_state"
     stateful.start_device_state(
         spark, record_broker(data_dir), table, f"{work}/device_state", f"{work}/_checkpoints/device_state"

@@ -111,7 +111,10 @@ class Warehouse:
         return self.spark.table(self.name(table_or_view))
 
     def ensure_database(self) -> None:
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database}")
+        """Create the database, located under ``root`` rather than the default warehouse."""
+        self.spark.sql(
+            f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION '{self.root.rstrip('/')}/_database'"
+        )
 
     def create_table(
         self, table: str, schema: T.StructType, partition_by: str | None = None, location: str | None = None
