@@ -411,7 +411,8 @@ def live_fact_trip(spark: SparkSession, broker: Broker, delay: str = "10 minutes
     Each side is watermarked on its event time; a vehicle reading without a
     GPS or weather match is emitted once the watermark passes its time.
     Records later than ``delay`` behind the watermark are dropped by the
-    stream, unlike the batch refresh, which keeps every late row.
+    stream, and readings without an event time cannot be placed against a
+    watermark at all; the batch refresh keeps both.
     """
     vehicle = (
         feed_stream(spark, broker, VEHICLE_DATA)
