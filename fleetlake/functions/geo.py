@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from fleetlake.functions.messages import is_complete_object
 from fleetlake.schemas import LOCATION_SCHEMA
 
 #: Sphere radius for great-circle distances, in km.
@@ -16,10 +17,10 @@ CELLS_PER_DEGREE = 10
 def coordinates(location_text: Column) -> Column:
     """Struct ``(latitude, longitude)`` read from compact location JSON text.
 
-    A null location, text that is not a JSON object, or a missing or
-    non-numeric field gives null for that coordinate.
+    A null location, text that is not one complete JSON object, or a missing
+    or non-numeric field gives null for that coordinate.
     """
-    return F.from_json(location_text, LOCATION_SCHEMA)
+    return F.when(is_complete_object(location_text), F.from_json(location_text, LOCATION_SCHEMA))
 
 
 def location_text(latitude: Column, longitude: Column) -> Column:

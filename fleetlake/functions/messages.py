@@ -57,9 +57,32 @@ def message_text(value: Column | str) -> Column:
     return col.cast(T.StringType())
 
 
+#: Bare non-finite number tokens that the decoder accepts (NaN, Infinity);
+#: they are masked before the completeness check, which rejects them.
+_NON_FINITE = r"(?<![\w.])[+-]?(NaN|Infinity|INF)(?![\w.])"
+
+
+def is_complete_object(text: Column) -> Column:
+    """True when ``text`` is one complete JSON object.
+
+    Cut-off, empty and non-object text gives false. Bare NaN and Infinity
+    numbers count as numbers.
+    """
+    masked = F.when(
+        text.contains("NaN") | text.contains("Inf") | text.contains("INF"),
+        F.regexp_replace(text, _NON_FINITE, "0"),
+    ).otherwise(text)
+    return F.json_object_keys(masked).isNotNull()
+
+
 def json_record(text: Column, schema: T.StructType) -> Column:
-    """Parse JSON ``text`` against ``schema`` into one struct column."""
-    return F.from_json(text, schema, _DECODE_OPTIONS)
+    """Parse JSON ``text`` against ``schema`` into one struct column.
+
+    A value that is not one complete JSON object gives null, so a cut-off
+    record never yields the fields read before the cut; within a complete
+    object a missing or wrong-typed field nulls only that field.
+    """
+    return F.when(is_complete_object(text), F.from_json(text, schema, _DECODE_OPTIONS))
 
 
 def decode_feed(

@@ -32,3 +32,13 @@ def test_fixed_destination_quadrant(spark):
     df = spark.createDataFrame(rows, "step_id long, latitude double, longitude double")
     got = {r["step_id"]: r["arrived"] for r in arrival_flags_fixed(df, lat, lon).collect()}
     assert got == {1: True, 2: True, 3: False, 4: False, 5: False}
+
+
+def test_cut_off_text_gives_nulls(spark):
+    from fleetlake.functions.weather import weather_fields
+
+    # Cut-off texts made up for the test.
+    loc = spark.createDataFrame([('{"latitude": 40.1, "longitude": -',), ('{"latitude": 40.1, "longitude": -2.5}',)], "v string")
+    assert [r[0] for r in loc.select(coordinates(F.col("v"))).collect()] == [None, (40.1, -2.5)]
+    pay = spark.createDataFrame([('{"current": {"temp_c": 26.0, "condition": {"te',)], "p string")
+    assert tuple(pay.select(*weather_fields(F.col("p"))).first()) == (None,) * 5

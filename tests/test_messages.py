@@ -34,6 +34,7 @@ def test_decode_vehicle_cases(spark):
         '{"id": "e", "speed": NaN, "DeviceId": "x", "fw": "3.1"}',
         '{"id": "f", "timestamp": "2024-07-03T12:00:00+02:00"}',
         '{"id": "g"',
+        '{"id": "h", "deviceId": "d", "location": {"latitude": 40.',
         "ping",
         "[1, 2, 3]",
         "",
@@ -50,7 +51,7 @@ def test_decode_vehicle_cases(spark):
     assert by_id["e"]["speed"] != by_id["e"]["speed"] and by_id["e"]["deviceId"] is None
     assert by_id["f"]["timestamp"].timestamp() == _utc(2024, 7, 3, 10)
     assert len(rows) == len(values)
-    assert sum(1 for r in rows if all(v is None for v in r)) == 5
+    assert sum(1 for r in rows if all(v is None for v in r)) == 6
 
 
 def test_decode_location_and_humidity(spark):
