@@ -75,6 +75,10 @@ def is_complete_object(text: Column) -> Column:
     return F.json_object_keys(masked).isNotNull()
 
 
+#: Field the parser fills with the raw text of a record it could not read cleanly.
+_FLAG = "_unparsed"
+
+
 def json_record(text: Column, schema: T.StructType) -> Column:
     """Parse JSON ``text`` against ``schema`` into one struct column.
 
@@ -94,12 +98,22 @@ def decode_feed(
     a batch or a streaming frame and should already hold only this feed's
     topic. ``keep`` names record columns (``partition``, ``offset``, ...) to
     carry in front of the decoded fields. One row comes out per record.
+
+    Each record is parsed once; the parser flags records it could not read
+    cleanly, and only those are checked for being one complete JSON object,
+    in a second projection, so a cut-off record decodes to nothing.
     """
     schema = feed_schema(feed)
-    record = json_record(message_text("value"), schema).alias("record")
-    return messages.select(*[F.col(c) for c in keep], record).select(
-        *keep, *[F.col("record")[f.name].alias(f.name) for f in schema.fields]
+    flagged = T.StructType(schema.fields + [T.StructField(_FLAG, T.StringType())])
+    text = message_text("value")
+    parsed = messages.select(
+        *[F.col(c) for c in keep],
+        text.alias("_text"),
+        F.from_json(text, flagged, {**_DECODE_OPTIONS, "columnNameOfCorruptRecord": _FLAG}).alias("_parsed"),
     )
+    readable = F.col("_parsed")[_FLAG].isNull() | is_complete_object(F.col("_text"))
+    checked = parsed.select(*keep, F.when(readable, F.col("_parsed")).alias("record"))
+    return checked.select(*keep, *[F.col("record")[f.name].alias(f.name) for f in schema.fields])
 
 
 def all_null(columns: list[str]) -> Column:
