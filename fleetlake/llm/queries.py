@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlake.llm import line_dedup, mixing, near_duplicates, packing, token_counts, toxicity
+from fleetlake.llm import line_dedup, mixing, near_duplicates, neighbours, packing, pii, token_counts, toxicity
 from fleetlake.llm.tokenization import tokenizer_file
 from fleetlake.sources.tables import read_table
 
@@ -50,3 +50,23 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near duplicates of every document, by two-word shingles."""
     return near_duplicates.near_duplicate_groups(read_table(spark, data_dir, "documents"), words=2)
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest other embeddings of every twentieth one."""
+    table = read_table(spark, data_dir, "embeddings")
+    queries = table.where("vec_id % 20 = 0").select(F.col("vec_id").alias("query_id"))
+    return neighbours.nearest_neighbours(table, queries)
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in every document: counts and a digest of the exact patterns, and all spans."""
+    docs = read_table(spark, data_dir, "documents")
+    found = pii.find_personal_data(docs, pii.fit_span_tagger(docs))
+
+    def joined(spans: str) -> F.Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    kinds = F.transform("base", lambda s: s["kind"])
+    counts = [(F.size("base") - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{k}") for k in pii.KINDS]
+    return found.select("doc_id", *counts, F.sha2(joined("base").cast("binary"), 256).alias("base_sha256"), joined("spans").alias("spans"))

@@ -30,6 +30,25 @@ def _pairs(values: Column, shift: int, combine: Callable[[Column, Column], Colum
     return F.zip_with(F.slice(values, 1, left), F.slice(values, shift + 1, left), combine)
 
 
+def _doublings(length: int) -> list[int]:
+    return [1 << k for k in range(length.bit_length() - 1)]
+
+
+def _joined(shift: int) -> Callable[[Column], Column]:
+    return lambda grams: _pairs(grams, shift, lambda x, y: F.xxhash64(x, y))
+
+
+def _least(shift: int) -> Callable[[Column], Column]:
+    def narrowed(v: Column) -> Column:
+        return (
+            F.when(F.size(v) > shift, _pairs(v, shift, lambda x, y: F.least(x, y)))
+            .when(F.size(v) > 0, F.array(F.array_min(v)))
+            .otherwise(v)
+        )
+
+    return narrowed
+
+
 def marks(text: Column, gram: int = 4, window: int = 8) -> Column:
     """The marks of a whole text, in order of position; ``gram`` and ``window`` are powers of two.
 
@@ -41,10 +60,8 @@ def marks(text: Column, gram: int = 4, window: int = 8) -> Column:
 
     def hashed(words: Column) -> Column:
         grams = F.transform(words, lambda w: F.xxhash64(w))
-        shift = 1
-        while shift < gram:
-            grams = _bind(grams, lambda g, s=shift: _pairs(g, s, lambda x, y: F.xxhash64(x, y)))
-            shift *= 2
+        for shift in _doublings(gram):
+            grams = _bind(grams, _joined(shift))
         return F.when(F.size(words) >= gram, grams).when(
             F.size(words) > 0, F.array(F.xxhash64(F.array_join(words, " ")))
         ).otherwise(F.array().cast("array<bigint>"))
@@ -54,18 +71,11 @@ def marks(text: Column, gram: int = 4, window: int = 8) -> Column:
         return above.bitwiseOR((F.lit(LAST_POSITION) - F.least(i, F.lit(LAST_POSITION))).cast("long"))
 
     # Only the first and last word can be empty strings, from white space at the ends.
-    words = F.split(F.trim(F.regexp_replace(F.coalesce(text, F.lit("")), r"^\s+|\s+$", "")), r"\s+")
+    words = F.split(F.coalesce(text, F.lit("")), r"\s+")
     words = F.filter(words, lambda w: w != "")
     result = F.transform(_bind(words, hashed), placed)
-    shift = 1
-    while shift < window:
-        result = _bind(
-            result,
-            lambda v, s=shift: F.when(F.size(v) > s, _pairs(v, s, lambda x, y: F.least(x, y)))
-            .when(F.size(v) > 0, F.array(F.array_min(v)))
-            .otherwise(v),
-        )
-        shift *= 2
+    for shift in _doublings(window):
+        result = _bind(result, _least(shift))
     return F.array_distinct(result)
 
 
