@@ -246,11 +246,13 @@ def tagged_spans(starts: list[int], tags: np.ndarray) -> list[Span]:
 
 
 def plausible(kind: str, text: str) -> bool:
-    """Whether a span found by the model has the digits or signs its kind cannot do without."""
-    digits = sum(c.isdigit() for c in text)
+    """Whether a span found by the model has the digits and signs its kind cannot do without."""
+    digits = re.sub("[^0-9]", "", text)
     if kind == "email":
         return "@" in text[1:-1]
-    return {"ip": 4 <= digits <= 12 and text.count(".") == 3, "card": 14 <= digits <= 19, "phone": 7 <= digits <= 15}[kind]
+    if kind == "ip":
+        return 4 <= len(digits) <= 12 and text.count(".") == 3
+    return 14 <= len(digits) <= 19 and luhn(digits) if kind == "card" else 7 <= len(digits) <= 15
 
 
 def training_windows(examples: list[tuple[str, list[Span]]], seed: int = 6) -> tuple[np.ndarray, np.ndarray]:
