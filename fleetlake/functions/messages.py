@@ -63,20 +63,49 @@ _NON_FINITE = r"(?<![\w.])[+-]?(NaN|Infinity|INF)(?![\w.])"
 
 
 def is_complete_object(text: Column) -> Column:
-    """True when ``text`` is one complete JSON object.
+    """True when the whole of ``text`` is one complete JSON object.
 
-    Cut-off, empty and non-object text gives false. Bare NaN and Infinity
+    Cut-off, empty and non-object text gives false, and so do text after the
+    object, a second object and single-quoted strings. Bare NaN and Infinity
     numbers count as numbers.
     """
     masked = F.when(
         text.contains("NaN") | text.contains("Inf") | text.contains("INF"),
         F.regexp_replace(text, _NON_FINITE, "0"),
     ).otherwise(text)
-    return F.json_object_keys(masked).isNotNull()
+    # The parsers stop after the first value, so the text is read inside an
+    # array: what follows the object makes it invalid or longer. Text that
+    # closes the array itself is read once more, inside an object.
+    alone = F.json_array_length(F.concat(F.lit("["), masked, F.lit("]"))) == 1
+    inside = F.size(F.json_object_keys(F.concat(F.lit('{"x":'), masked, F.lit("}")))) == 1
+    double_quoted = F.try_parse_json(masked).isNotNull()
+    return F.coalesce(
+        F.ltrim(masked).startswith("{")
+        & alone
+        & F.when(masked.contains("]"), inside).otherwise(F.lit(True))
+        & F.when(masked.contains("'"), double_quoted).otherwise(F.lit(True)),
+        F.lit(False),
+    )
+
+
+_ISO_TIMESTAMP = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(:[0-9]{2}([.][0-9]+)?)?(Z|[+-][0-9]{2}:?[0-9]{2})?$"
+
 
+def iso_timestamp(text: Column) -> Column:
+    """ISO-8601 date-time text as an instant, UTC unless it names an offset; any other text is null."""
+    utc = F.when(text.rlike(r"(Z|[+-][0-9]{2}:?[0-9]{2})$"), text).otherwise(F.concat(text, F.lit("Z")))
+    return F.when(text.rlike(_ISO_TIMESTAMP), utc.try_cast("timestamp"))
 
-#: Field the parser fills with the raw text of a record it could not read cleanly.
-_FLAG = "_unparsed"
+
+def parse_record(text: Column, schema: T.StructType) -> Column:
+    """Parse the JSON object ``text`` against ``schema``; times are read by :func:`iso_timestamp`."""
+    is_time = {f.name: isinstance(f.dataType, T.TimestampType) for f in schema.fields}
+    read = T.StructType([T.StructField(n, T.StringType()) if t else schema[n] for n, t in is_time.items()])
+
+    def typed(record: Column) -> Column:
+        return F.struct(*[(iso_timestamp(record[n]) if t else record[n]).alias(n) for n, t in is_time.items()])
+
+    return F.transform(F.array(F.from_json(text, read, _DECODE_OPTIONS)), typed)[0]
 
 
 def json_record(text: Column, schema: T.StructType) -> Column:
@@ -86,7 +115,7 @@ def json_record(text: Column, schema: T.StructType) -> Column:
     record never yields the fields read before the cut; within a complete
     object a missing or wrong-typed field nulls only that field.
     """
-    return F.when(is_complete_object(text), F.from_json(text, schema, _DECODE_OPTIONS))
+    return F.when(is_complete_object(text), parse_record(text, schema))
 
 
 def decode_feed(
@@ -99,21 +128,11 @@ def decode_feed(
     topic. ``keep`` names record columns (``partition``, ``offset``, ...) to
     carry in front of the decoded fields. One row comes out per record.
 
-    Each record is parsed once; the parser flags records it could not read
-    cleanly, and only those are checked for being one complete JSON object,
-    in a second projection, so a cut-off record decodes to nothing.
+    Each record is parsed once, in a projection of its own.
     """
     schema = feed_schema(feed)
-    flagged = T.StructType(schema.fields + [T.StructField(_FLAG, T.StringType())])
-    text = message_text("value")
-    parsed = messages.select(
-        *[F.col(c) for c in keep],
-        text.alias("_text"),
-        F.from_json(text, flagged, {**_DECODE_OPTIONS, "columnNameOfCorruptRecord": _FLAG}).alias("_parsed"),
-    )
-    readable = F.col("_parsed")[_FLAG].isNull() | is_complete_object(F.col("_text"))
-    checked = parsed.select(*keep, F.when(readable, F.col("_parsed")).alias("record"))
-    return checked.select(*keep, *[F.col("record")[f.name].alias(f.name) for f in schema.fields])
+    parsed = messages.select(*keep, json_record(message_text("value"), schema).alias("_record"))
+    return parsed.select(*keep, *[F.col("_record")[f.name].alias(f.name) for f in schema.fields])
 
 
 def all_null(columns: list[str]) -> Column:

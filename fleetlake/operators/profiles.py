@@ -54,7 +54,7 @@ def speed_by_weather_condition(fact: DataFrame) -> DataFrame:
         .agg(
             F.count(F.lit(1)).alias("fact_rows"),
             F.avg("vehicle_speed").alias("avg_speed"),
-            F.avg("temperature").alias("avg_temperature"),
+            F.avg(F.when(F.col("condition").isNotNull(), F.col("temperature"))).alias("avg_temperature"),
             F.countDistinct("deviceId").alias("devices"),
         )
     )
@@ -134,6 +134,7 @@ def vehicle_attribute_conflicts(vehicle: DataFrame) -> DataFrame:
 def approx_distinct_devices_daily(vehicle: DataFrame, lg_config_k: int = HLL_LG_CONFIG_K) -> DataFrame:
     """Exact readings and an HLL estimate of distinct devices per UTC date.
 
+    Ids are counted with a sign in front, since sketches skip empty text.
     The per-day sketches are small and mergeable; unions of them give
     distinct counts over any range of days without rescanning readings.
     """
@@ -142,7 +143,7 @@ def approx_distinct_devices_daily(vehicle: DataFrame, lg_config_k: int = HLL_LG_
         .groupBy(utc_date(F.col("timestamp")).alias("event_date"))
         .agg(
             F.count(F.lit(1)).alias("readings"),
-            F.hll_sketch_agg("deviceId", lg_config_k).alias("sketch"),
+            F.hll_sketch_agg(F.concat(F.lit("#"), "deviceId"), lg_config_k).alias("sketch"),
         )
         .select(
             "event_date",

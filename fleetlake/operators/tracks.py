@@ -159,7 +159,7 @@ def trip_distance(
     legs = scanned.select(
         "route_id",
         "route_device",
-        F.col("origin_lat").isNull().cast("int").alias("no_origin"),
+        (F.col("origin_lat").isNull() | F.col("origin_lon").isNull()).cast("int").alias("no_origin"),
         haversine_km(
             F.when(first_leg, F.col("origin_lat")).otherwise(F.col("prev.lat")),
             F.when(first_leg, F.col("origin_lon")).otherwise(F.col("prev.lon")),

@@ -74,14 +74,14 @@ WHERE k = 1
 TRIP_DISTANCE_SQL = (
     "WITH " + _POSITIONS + """,
 legs AS (
-  SELECT p.route_id, r.origin_lat,
+  SELECT p.route_id, r.origin_lat, r.origin_lon,
          coalesce(lag(p.latitude) OVER w, r.origin_lat) AS la1,
          coalesce(lag(p.longitude) OVER w, r.origin_lon) AS lo1,
          p.latitude AS la2, p.longitude AS lo2
   FROM positions p JOIN routes r ON p.route_id = r.route_id
   WINDOW w AS (PARTITION BY p.route_id ORDER BY p.timestamp, p.step_id))
 SELECT l.route_id, r.deviceId, count(*) AS steps,
-       CASE WHEN max(CASE WHEN l.origin_lat IS NULL THEN 1 ELSE 0 END) = 1 THEN NULL
+       CASE WHEN max(CASE WHEN l.origin_lat IS NULL OR l.origin_lon IS NULL THEN 1 ELSE 0 END) = 1 THEN NULL
             ELSE coalesce(sum(""" + haversine_sql("la1", "lo1", "la2", "lo2") + """), 0) END AS distance_km
 FROM legs l JOIN routes r ON l.route_id = r.route_id
 GROUP BY l.route_id, r.deviceId

@@ -19,14 +19,20 @@ from fleetlake.functions.messages import decode_feed, encode_feed
 from fleetlake.schemas import FEEDS, GPS_DATA, VEHICLE_DATA, WEATHER_DATA, feed_schema
 from fleetlake.session import new_work_dir
 from fleetlake.sources.broker import Broker, publish
-from fleetlake.sources.tables import read_table
+from fleetlake.sources.tables import is_folder, read_table, table_path
 from fleetlake.streaming import ingest, stateful
 
 MESSAGES_TABLE = "feed_messages.parquet"
 
 
-def record_broker(data_dir: str) -> Broker:
-    """The broker record table of ``data_dir`` as a file-backed broker."""
+def record_broker(spark: SparkSession, data_dir: str) -> Broker:
+    """The broker record table of ``data_dir``, a file or a folder of files, as a file-backed broker.
+
+    A stream reads folders only, so a single file is picked out of ``data_dir``.
+    """
+    table = table_path(data_dir, "feed_messages")
+    if is_folder(spark, table):
+        return Broker.files(table)
     return Broker.files(data_dir, file_glob=MESSAGES_TABLE)
 
 
@@ -34,14 +40,14 @@ def topic_stream_read(spark: SparkSession, data_dir: str, topic: str = VEHICLE_D
     """Every record of ``topic``, streamed from the earliest offset, undecoded."""
     work = new_work_dir(spark, "topic-read")
     cols = ["key", "value", "topic", "partition", "offset", "timestamp"]
-    stream = record_broker(data_dir).read_stream(spark, [topic]).select(*cols)
+    stream = record_broker(spark, data_dir).read_stream(spark, [topic]).select(*cols)
     ingest.start_to_parquet(stream, f"{work}/records", f"{work}/_checkpoints/records").awaitTermination()
     return spark.read.schema(stream.schema).parquet(f"{work}/records")
 
 
 def _ingest_one(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
     landing = ingest.Landing(new_work_dir(spark, f"ingest-{feed}"))
-    ingest.land_feed(spark, record_broker(data_dir), feed, landing).awaitTermination()
+    ingest.land_feed(spark, record_broker(spark, data_dir), feed, landing).awaitTermination()
     return ingest.read_landed(spark, landing, feed)
 
 
@@ -63,19 +69,26 @@ def ingest_weather_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_all_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the three feed streams together and report the rows each landed."""
     landing = ingest.Landing(new_work_dir(spark, "ingest-all"))
-    ingest.ingest_all(spark, record_broker(data_dir), landing)
+    ingest.ingest_all(spark, record_broker(spark, data_dir), landing)
     return ingest.landed_counts(spark, landing)
 
 
 def stream_dedup_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Broker records with resends dropped: one per keyed (topic, key, value)."""
     work = new_work_dir(spark, "dedup")
-    records = record_broker(data_dir).read_stream(spark, list(FEEDS))
+    records = record_broker(spark, data_dir).read_stream(spark, list(FEEDS))
     deduped = stateful.dedup_messages(records)
     ingest.start_to_parquet(deduped, f"{work}/messages", f"{work}/_checkpoints/messages").awaitTermination()
     return spark.read.schema(deduped.schema).parquet(f"{work}/messages")
 
 
+def _table_or_empty(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:
+    """The table a stream keeps; its first batch makes it, so a topic without records leaves none."""
+    if not spark.catalog.tableExists(table):
+        return spark.createDataFrame([], schema)
+    return spark.table(table).select(*schema.fieldNames())
+
+
 def stream_windowed_speed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five-minute event-time windows of vehicle readings per device."""
     work = new_work_dir(spark, "windowed-speed")
@@ -83,9 +96,9 @@ def stream_windowed_speed(spark: SparkSession, data_dir: str) -> DataFrame:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{work}/_database'")
     table = f"{database}.windowed_speed"
     stateful.start_windowed_speed(
-        spark, record_broker(data_dir), table, f"{work}/windowed_speed", f"{work}/_checkpoints/windowed_speed"
+        spark, record_broker(spark, data_dir), table, f"{work}/windowed_speed", f"{work}/_checkpoints/windowed_speed"
     ).awaitTermination()
-    return spark.table(table).select(*stateful.WINDOWED_SPEED_SCHEMA.fieldNames())
+    return _table_or_empty(spark, table, stateful.WINDOWED_SPEED_SCHEMA)
 
 
 def stream_device_state(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,15 +108,15 @@ def stream_device_state(spark: SparkSession, data_dir: str) -> DataFrame:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{work}/_database'")
     table = f"{database}.device_state"
     stateful.start_device_state(
-        spark, record_broker(data_dir), table, f"{work}/device_state", f"{work}/_checkpoints/device_state"
+        spark, record_broker(spark, data_dir), table, f"{work}/device_state", f"{work}/_checkpoints/device_state"
     ).awaitTermination()
-    return spark.table(table).select(*stateful.DEVICE_STATE_SCHEMA.fieldNames())
+    return _table_or_empty(spark, table, stateful.DEVICE_STATE_SCHEMA)
 
 
 def stream_quarantine_malformed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the three topics, routing records that decode to nothing to quarantine."""
     landing = ingest.Landing(new_work_dir(spark, "quarantine-ingest"))
-    stateful.ingest_with_quarantine(spark, record_broker(data_dir), landing)
+    stateful.ingest_with_quarantine(spark, record_broker(spark, data_dir), landing)
     schema = T.StructType(
         [
             T.StructField("topic", T.StringType()),
@@ -121,7 +134,7 @@ def stream_arrival_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     work = new_work_dir(spark, "arrival-alerts")
     stateful.start_arrival_alerts(
         spark,
-        record_broker(data_dir),
+        record_broker(spark, data_dir),
         lambda: read_table(spark, data_dir, "routes"),
         f"{work}/alerts",
         f"{work}/_checkpoints/alerts",
@@ -133,7 +146,7 @@ def stream_arrival_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_fact_trip_live(spark: SparkSession, data_dir: str) -> DataFrame:
     """fact_trip built continuously by stream-to-stream left joins with watermarks."""
     work = new_work_dir(spark, "live-fact")
-    live = stateful.live_fact_trip(spark, record_broker(data_dir))
+    live = stateful.live_fact_trip(spark, record_broker(spark, data_dir))
     ingest.start_to_parquet(live, f"{work}/fact_trip", f"{work}/_checkpoints/fact_trip").awaitTermination()
     return spark.read.schema(live.schema).parquet(f"{work}/fact_trip")
 

@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 
 from fleetlake.functions.timeparts import MICROS_PER_DAY, utc_date
 from fleetlake.operators.fact import join_staged
+from fleetlake.operators.staging import stg_gps, stg_vehicle, stg_weather
 from fleetlake.schemas import FACT_TRIP_SCHEMA, FEEDS, feed_schema, raw_schema
 from fleetlake.session import dynamic_partition_overwrite
 from fleetlake.sources.landing import lake_scan, read_landing
@@ -212,7 +213,10 @@ class Warehouse:
         return self.spark.table(self.name(MART))
 
     def refresh(self, landing_folders: list[str] | dict[str, str], copy: bool = True) -> DataFrame:
-        """Rebuild raw tables, views and the mart from everything landed.
+        """Rebuild raw tables, views and the mart from everything landed, all or none.
+
+        The mart is built from the new raw data before any table changes, so a
+        step that fails leaves tables, views and mart as they were.
 
         ``landing_folders`` is a list of folders named after their feeds, or
         a mapping from feed to folder. Safe to repeat: a run without new
@@ -220,11 +224,39 @@ class Warehouse:
         tables to the landing folders instead of copying them.
         """
         if isinstance(landing_folders, dict):
-            self.load_raw_feeds(landing_folders, copy)
+            folders = landing_folders
+            frames = {feed: read_landing(self.spark, folder, feed) for feed, folder in folders.items()}
         else:
-            self.load_raw(landing_folders, copy)
+            frames = lake_scan(self.spark, landing_folders)
+            folders = dict(zip(frames, landing_folders))
+        if copy:
+            folders = {feed: self._stage(feed, frame, raw_schema(feed)) for feed, frame in frames.items()}
+        current = {f: self.read(f) for f in FEEDS if f not in folders and self.spark.catalog.tableExists(self.name(f))}
+        empty = {f: self.spark.createDataFrame([], raw_schema(f)) for f in FEEDS}
+        new = {f: self.spark.read.schema(raw_schema(f)).option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet").parquet(p) for f, p in folders.items()}
+        raw = empty | current | new
+        fact = join_staged(stg_vehicle(raw["vehicle_data"]), stg_gps(raw["gps_data"]), stg_weather(raw["weather_data"]))
+        mart = self._stage(MART, fact, FACT_TRIP_SCHEMA)
+        self._point_all({**folders, MART: mart})
         self.publish_staging_views()
-        return self.rebuild_mart()
+        return self.read(MART)
+
+    def _point_all(self, locations: dict[str, str]) -> None:
+        """Move tables to new locations, all or none: a failure moves back those already moved."""
+        before: dict[str, str] = {}
+        for table in locations:
+            self.create_table(table, FACT_TRIP_SCHEMA if table == MART else raw_schema(table))
+            details = self.spark.sql(f"DESCRIBE FORMATTED {self.name(table)}").where("col_name = 'Location'")
+            before[table] = details.first()["data_type"]
+        moved = []
+        try:
+            for table, location in locations.items():
+                moved.append(table)
+                self._point(table, location)
+        except BaseException:
+            for table in moved:
+                self._point(table, before[table])
+            raise
 
     def _fact_by_day(self) -> DataFrame:
         fact = self.staged_fact_trip()
@@ -233,7 +265,7 @@ class Warehouse:
     def rebuild_fact_trip_by_day(self) -> DataFrame:
         """Store fact_trip partitioned by UTC day, replacing the whole table."""
         self.create_table(MART_BY_DAY, FACT_BY_DAY_SCHEMA, partition_by="trip_date")
-        self._fact_by_day().write.insertInto(self.name(MART_BY_DAY), overwrite=True)
+        self._fact_by_day().hint("rebalance", "trip_date").write.insertInto(self.name(MART_BY_DAY), overwrite=True)
         return self.spark.table(self.name(MART_BY_DAY))
 
     def merge_fact_trip_by_day(self, new_rows: dict[str, DataFrame]) -> DataFrame:
@@ -273,7 +305,7 @@ class Warehouse:
                 )
         changed = self._fact_by_day().where(keep)
         with dynamic_partition_overwrite(self.spark):
-            changed.write.insertInto(self.name(MART_BY_DAY), overwrite=True)
+            changed.hint("rebalance", "trip_date").write.insertInto(self.name(MART_BY_DAY), overwrite=True)
         return self.spark.table(self.name(MART_BY_DAY))
 
 

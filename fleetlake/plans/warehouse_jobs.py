@@ -117,7 +117,7 @@ def messages_to_fact_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """End to end: ingest the three topics, load what landed, build fact_trip."""
     work = new_work_dir(spark, "end-to-end")
     landing = ingest.Landing(f"{work}/landing")
-    ingest.ingest_all(spark, record_broker(data_dir), landing)
+    ingest.ingest_all(spark, record_broker(spark, data_dir), landing)
     wh = Warehouse(spark, f"{work}/warehouse", f"fleet_{uuid.uuid4().hex[:10]}")
     return wh.refresh([landing.folder(feed) for feed in FEEDS])
 

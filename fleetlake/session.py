@@ -64,6 +64,8 @@ def shared_dir(spark: SparkSession) -> str:
     if not configured:
         configured = registered
     if not configured:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         configured = tempfile.mkdtemp(prefix="fleetlake-")
     if not registered:
         # checkpoint() needs the folder registered with the context.

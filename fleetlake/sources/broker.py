@@ -81,6 +81,18 @@ class Broker:
         return reader.load(self.location).where(F.col("topic").isin(*topics))
 
 
+def _payload(messages: DataFrame) -> DataFrame:
+    """Topic, key and value as bytes; a row without a topic or a value fails the write."""
+    # A filter is always evaluated, so no bad row slips through.
+    checked = messages.where(
+        F.when(
+            F.col("topic").isNull() | (F.col("topic") == "") | F.col("value").isNull(),
+            F.raise_error(F.lit("message without a topic or a record")),
+        ).otherwise(F.lit(True))
+    )
+    return checked.select("topic", F.col("key").cast("binary").alias("key"), F.col("value").cast("binary").alias("value"))
+
+
 def publish(messages: DataFrame, broker: Broker | None) -> None:
     """Send ``(topic, key, value)`` messages to ``broker``.
 
@@ -94,18 +106,7 @@ def publish(messages: DataFrame, broker: Broker | None) -> None:
         raise PublishError("no destination broker given")
     if "topic" not in messages.columns:
         raise PublishError("messages have no topic column")
-    # A filter is always evaluated, so a bad row fails the write.
-    checked = messages.where(
-        F.when(
-            F.col("topic").isNull() | (F.col("topic") == "") | F.col("value").isNull(),
-            F.raise_error(F.lit("message without a topic or a record")),
-        ).otherwise(F.lit(True))
-    )
-    payload = checked.select(
-        "topic",
-        F.col("key").cast("binary").alias("key"),
-        F.col("value").cast("binary").alias("value"),
-    )
+    payload = _payload(messages)
     if broker.kind == "kafka":
         payload.write.format("kafka").option("kafka.bootstrap.servers", broker.location).options(
             **broker.options
@@ -138,9 +139,7 @@ def publish_stream(
         raise PublishError("no destination broker given")
     if "topic" not in messages.columns:
         raise PublishError("messages have no topic column")
-    payload = messages.where(F.col("topic").isNotNull() & F.col("value").isNotNull()).select(
-        "topic", F.col("key").cast("binary").alias("key"), F.col("value").cast("binary").alias("value")
-    )
+    payload = _payload(messages)
     if broker.kind == "kafka":
         writer = (
             payload.writeStream.format("kafka")

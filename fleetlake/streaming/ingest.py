@@ -113,6 +113,10 @@ def run_queries(
         for name, (frame, folder, checkpoint) in frames.items():
             started[name] = start_to_parquet(frame, folder, checkpoint, None, available_now, processing_time)
         if available_now:
+            # A short wait on each in turn: the first failure is raised while the others still run.
+            while any(q.isActive for q in started.values()):
+                for q in started.values():
+                    q.awaitTermination(0.2)
             for q in started.values():
                 q.awaitTermination()
         else:
