@@ -67,29 +67,43 @@ def signature(shingles: np.ndarray) -> np.ndarray:
     return (least >> np.uint64(48)).astype(np.uint16)
 
 
+def sketch(minima: np.ndarray) -> list[int]:
+    """Four bits of every minimum, one bit of each in every number."""
+    places = np.uint64(1) << np.arange(MINIMA, dtype=np.uint64)
+    return [int((((minima >> np.uint16(k)) & np.uint16(1)).astype(np.uint64) * places).sum()) for k in range(4)]
+
+
 def _signed(x: int) -> int:
     return x - 2**64 if x >= 2**63 else x
 
 
 def signatures(docs: DataFrame, id_col: str, text_col: str, words: int) -> DataFrame:
-    """``doc_id``, ``n_shingles``, ``node`` (a hash of the whole set) and ``signature`` per row."""
+    """``doc_id``, ``n_shingles``, ``node`` (a hash of the whole set), ``signature`` and ``sketch`` per row."""
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import xxhash
 
         for batch in batches:
-            sizes, nodes, signs = [], [], []
+            sizes, nodes, signs, sketches = [], [], [], []
             for text in batch.column(1):
                 s = shingle_set(text.as_py(), words)
                 sizes.append(len(s))
                 nodes.append(_signed(xxhash.xxh3_64_intdigest(s.tobytes())))
-                signs.append(signature(s).tobytes())
+                minima = signature(s)
+                signs.append(minima.tobytes())
+                sketches.append(sketch(minima))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).cast(pa.int64()), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()), pa.array(signs, pa.binary())],
-                names=["doc_id", "n_shingles", "node", "signature"],
+                [
+                    batch.column(0).cast(pa.int64()),
+                    pa.array(sizes, pa.int64()),
+                    pa.array(nodes, pa.int64()),
+                    pa.array(signs, pa.binary()),
+                    pa.array(sketches, pa.list_(pa.int64())),
+                ],
+                names=["doc_id", "n_shingles", "node", "signature", "sketch"],
             )
 
-    return docs.select(id_col, text_col).mapInArrow(task, "doc_id long, n_shingles long, node long, signature binary")
+    return docs.select(id_col, text_col).mapInArrow(task, "doc_id long, n_shingles long, node long, signature binary, sketch array<long>")
 
 
 def index_keys(nodes: DataFrame) -> DataFrame:
@@ -183,12 +197,10 @@ def components(edges: DataFrame) -> DataFrame:
             return labels
 
 
-def _differing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        if batch.num_rows:
-            x, y = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint16).reshape(-1, MINIMA) for c in (2, 3))
-            near = pa.array((x != y).sum(axis=1) <= MAX_DIFFERENT)
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], names=["a", "b"]).filter(near)
+def may_agree(percent: int) -> F.Column:
+    """Whether sets ``x`` and ``y`` (``n`` and ``sketch``) can be similar: by their sizes, and by the minima that differ for certain."""
+    differ = " | ".join(f"(x.sketch[{k}] ^ y.sketch[{k}])" for k in range(4))
+    return F.expr(f"100 * least(x.n, y.n) >= {percent} * greatest(x.n, y.n) AND bit_count({differ}) <= {MAX_DIFFERENT}")
 
 
 def near_duplicate_groups(
@@ -202,12 +214,15 @@ def near_duplicate_groups(
     rows with null ids take part, but never give a group its id.
     """
     signed = materialize(signatures(docs, id_col, text_col, words))
-    nodes = signed.where("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("signature").alias("signature"))
+    nodes = signed.where("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("signature").alias("signature"), F.first("n_shingles").alias("n"), F.first("sketch").alias("sketch"))
     nodes = materialize(nodes)
-    # The pivot of a key is the node first in an order that differs from key to key.
-    by_key = Window.partitionBy("key").orderBy(F.xxhash64("key", "node"), "node")
-    met = index_keys(nodes).withColumn("pivot", F.first("node").over(by_key)).withColumn("next", F.lead("node").over(by_key))
-    met = materialize(met.where("node != pivot OR next IS NOT NULL").select("key", "node", "pivot"))
+    by_key = Window.partitionBy("key")
+    met = index_keys(nodes).withColumn("size", F.count(F.lit(1)).over(by_key))
+    met = materialize(met.where("size > 1"))
+    # The pivot of a key is its node that meets most others anywhere: among edited copies, the text they come from.
+    central = met.groupBy("node").agg(F.sum("size").alias("meets"))
+    met = met.join(central, "node").withColumn("pivot", F.first("node").over(by_key.orderBy(F.desc("meets"), "node")))
+    met = materialize(met.select("key", "node", "pivot"))
 
     shared = met.where("node != pivot").groupBy(F.col("node").alias("a"), F.col("pivot").alias("b")).count()
     best = shared.groupBy("a").agg(F.max_by("b", F.struct("count", "b")).alias("b"))
@@ -222,17 +237,14 @@ def near_duplicate_groups(
     per_key = placed.groupBy("key", "component").count().groupBy("key").agg(
         F.max_by("component", F.struct("count", "component")).alias("main"), F.count(F.lit(1)).alias("groups")
     )
-    open_keys = placed.join(per_key.where("groups > 1").drop("groups"), "key")
-    open_keys = materialize(open_keys)
-    left = open_keys.where("component != main").select("key", F.col("node").alias("a"), F.col("component").alias("ca"))
-    right = open_keys.select("key", F.col("node").alias("b"), F.col("component").alias("cb"), "main")
-    crossing = left.join(right, "key").where("ca != cb AND (cb = main OR a < b)")
+    facts = nodes.select("node", F.struct("n", "sketch").alias("facts"))
+    open_keys = materialize(placed.join(per_key.where("groups > 1").drop("groups"), "key").join(facts, "node"))
+    left = open_keys.where("component != main").selectExpr("key", "node AS a", "component AS ca", "facts AS x")
+    right = open_keys.selectExpr("key", "node AS b", "component AS cb", "main", "facts AS y")
+    crossing = left.join(right, (left["key"] == right["key"]) & F.expr("ca != cb AND (cb = main OR a < b)") & may_agree(percent))
     crossing = crossing.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     tried = first_pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    signs = nodes.select(F.col("node").alias("a"), F.col("signature").alias("sa"))
-    rest = crossing.join(tried, ["a", "b"], "left_anti").join(signs, "a")
-    rest = rest.join(signs.select(F.col("a").alias("b"), F.col("sa").alias("sb")), "b").select("a", "b", "sa", "sb")
-    more_links = links(rest.mapInArrow(_differing, "a long, b long"), sets, percent)
+    more_links = links(crossing.join(tried, ["a", "b"], "left_anti"), sets, percent)
     groups = components(first_links.union(more_links))
 
     member = signed.select("doc_id", "n_shingles", "node").join(groups, "node", "left").select(
