@@ -9,8 +9,11 @@
    expected difference is 12, and more than 23 has a chance of about 1 in 5000.
 3. Nodes that meet are linked after a comparison of their full sets. First each
    node is compared with the pivot it shares most keys with; groups of copies
-   become components at linear cost. Then pairs that meet but lie in different
-   components are compared, all of them, so no link is lost.
+   become components at linear cost. Nodes that are not similar to their pivot
+   are then compared with all others of the same pivot, block against block, so
+   a large family of loose copies never becomes a table of pairs. Last come the
+   pairs that meet but lie in different components and have different pivots.
+   All of them are compared, so no link is lost.
 """
 
 from __future__ import annotations
@@ -28,6 +31,8 @@ CHUNKS, CHUNK = 12, 5
 MINIMA = CHUNKS * CHUNK
 MAX_DIFFERENT = 2 * CHUNKS - 1
 SET_BYTES = 5  # of each shingle's hash in comparisons: 40 bits
+BLOCK_NODES = 256  # nodes of one pivot on either side of a block comparison
+BROADCAST_ROWS = 4_000_000  # two numbers each; more rows are joined by a shuffle
 _RNG = np.random.default_rng(20)
 _FACTORS = _RNG.integers(1, 2**63, MINIMA, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _OFFSETS = _RNG.integers(0, 2**63, MINIMA, dtype=np.uint64)
@@ -143,6 +148,8 @@ def compact_sets(docs: DataFrame, id_col: str, text_col: str, words: int, wanted
             yield pa.RecordBatch.from_arrays([pa.array(kept, pa.int64()), pa.array(members, pa.binary())], names=["node", "members"])
 
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
+    if wanted.count() <= BROADCAST_ROWS:  # spares a shuffle of all texts
+        wanted = F.broadcast(wanted)
     found = texts.join(wanted, "doc_id").select("node", "text").mapInArrow(task, "node long, members binary")
     return found.dropDuplicates(["node"])
 
@@ -175,6 +182,56 @@ def links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return both.mapInArrow(_agreeing(percent), "a long, b long")
 
 
+def _joined_in_block(percent: int):
+    """Links between the two blocks of a place, as few as keep together what they connect."""
+
+    def task(place: pa.Table) -> pa.Table:
+        node, block, settled = (place[c].to_numpy() for c in ("node", "block", "settled"))
+        low, high = place["low"][0].as_py(), place["high"][0].as_py()
+        sets = [_members(m.as_py()) for m in place["members"]]
+        size = np.array([len(m) for m in sets])
+        number = np.unique(np.concatenate(sets), return_inverse=True)[1]
+        ends = np.cumsum(size)
+        others = np.flatnonzero(block == high)
+        theirs = np.concatenate([number[ends[i] - size[i] : ends[i]] for i in others]) if len(others) else number[:0]
+        starts = np.cumsum(size[others]) - size[others]
+        marked = np.zeros(number.max() + 1, np.int64)
+        group = np.arange(len(node))
+        a, b = [], []
+        for i in np.flatnonzero((block == low) & ~settled) if len(others) else ():
+            own = number[ends[i] - size[i] : ends[i]]
+            marked[own] = 1
+            both = np.add.reduceat(marked[theirs], starts)
+            marked[own] = 0
+            for j in others[100 * both >= percent * (size[i] + size[others] - both)]:
+                if group[i] != group[j]:
+                    group[group == group[j]] = group[i]
+                    a.append(node[i])
+                    b.append(node[j])
+        return pa.table([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
+
+    return task
+
+
+def links_of_one_pivot(placed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) among the nodes that share a pivot, without pairs that are both ``settled`` in its component.
+
+    ``placed`` has ``node``, ``pivot`` and ``settled``. Blocks of open nodes
+    come first in a pivot's numbering and meet every block; settled ones meet
+    only open ones.
+    """
+    opened = F.count_if(~F.col("settled"))
+    sizes = placed.groupBy("pivot").agg(
+        F.ceil(opened / BLOCK_NODES).cast("int").alias("opens"), F.ceil(F.count_if("settled") / BLOCK_NODES).cast("int").alias("rest")
+    )
+    sizes = sizes.where("opens > 0")
+    own = F.expr("if(settled, opens + pmod(xxhash64(node), rest), pmod(xxhash64(node), opens))").cast("int")
+    meets = F.expr("sequence(0, if(settled, opens, opens + rest) - 1)")
+    seated = placed.join(sizes, "pivot").withColumn("block", own).withColumn("other", F.explode(meets))
+    seated = seated.select("pivot", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "node", "block", "settled")
+    return seated.join(sets, "node").groupBy("pivot", "low", "high").applyInArrow(_joined_in_block(percent), "a long, b long")
+
+
 def components(edges: DataFrame) -> DataFrame:
     """``node`` and ``component`` (smallest node reachable) of every node with an edge.
 
@@ -232,20 +289,31 @@ def near_duplicate_groups(
     first_links = materialize(links(first_pairs, sets, percent))
     groups = components(first_links)
 
-    # Keys under which several components meet; the most frequent one is never compared with itself.
-    placed = met.select("key", "node").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    per_key = placed.groupBy("key", "component").count().groupBy("key").agg(
-        F.max_by("component", F.struct("count", "component")).alias("main"), F.count(F.lit(1)).alias("groups")
+    component = F.coalesce("component", "node").alias("component")
+    families = first_pairs.select(F.col("a").alias("node"), F.col("b").alias("pivot"))
+    of_pivot = groups.select(F.col("node").alias("pivot"), F.col("component").alias("pivots"))
+    placed = families.join(groups, "node", "left").join(of_pivot, "pivot", "left")
+    placed = materialize(placed.select("node", "pivot", component, F.expr("component <=> pivots AND component IS NOT NULL").alias("settled")))
+    family_links = materialize(links_of_one_pivot(placed.drop("component"), sets, percent))
+
+    # What else meets: nodes of different pivots. A key's most frequent pivot is never compared with itself.
+    by_node = placed.select("node", "pivot", F.col("component").alias("group"))
+    known = met.select("key", "node").join(by_node, "node", "left").join(groups, "node", "left")
+    known = known.select("key", "node", F.coalesce("group", "component", "node").alias("component"), F.coalesce("pivot", "node").alias("family"))
+    per_key = known.groupBy("key", "family").agg(F.count(F.lit(1)).alias("n"), F.min("component").alias("least"), F.max("component").alias("most"))
+    per_key = per_key.groupBy("key").agg(
+        F.max_by("family", F.struct("n", "family")).alias("main"), F.count(F.lit(1)).alias("families"), F.min("least").alias("least"), F.max("most").alias("most")
     )
     facts = nodes.select("node", F.struct("n", "sketch").alias("facts"))
-    open_keys = materialize(placed.join(per_key.where("groups > 1").drop("groups"), "key").join(facts, "node"))
-    left = open_keys.where("component != main").selectExpr("key", "node AS a", "component AS ca", "facts AS x")
-    right = open_keys.selectExpr("key", "node AS b", "component AS cb", "main", "facts AS y")
-    crossing = left.join(right, (left["key"] == right["key"]) & F.expr("ca != cb AND (cb = main OR a < b)") & may_agree(percent))
+    several = per_key.where("families > 1 AND least != most").select("key", "main")
+    open_keys = materialize(known.join(several, "key").join(facts, "node"))
+    left = open_keys.where("family != main").selectExpr("key", "node AS a", "component AS ca", "family AS fa", "facts AS x")
+    right = open_keys.selectExpr("key", "node AS b", "component AS cb", "family AS fb", "main", "facts AS y")
+    crossing = left.join(right, (left["key"] == right["key"]) & F.expr("ca != cb AND fa != fb AND (fb = main OR a < b)") & may_agree(percent))
     crossing = crossing.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     tried = first_pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     more_links = links(crossing.join(tried, ["a", "b"], "left_anti"), sets, percent)
-    groups = components(first_links.union(more_links))
+    groups = components(first_links.union(family_links).union(more_links))
 
     member = signed.select("doc_id", "n_shingles", "node").join(groups, "node", "left").select(
         "doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.coalesce("component", "node")).alias("group")
