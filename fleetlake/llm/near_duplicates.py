@@ -32,7 +32,7 @@ MINIMA = CHUNKS * CHUNK
 MAX_DIFFERENT = 2 * CHUNKS - 1
 SET_BYTES = 5  # of each shingle's hash in comparisons: 40 bits
 BLOCK_NODES = 256  # nodes of one pivot on either side of a block comparison
-BROADCAST_ROWS = 4_000_000  # two numbers each; more rows are joined by a shuffle
+BROADCAST_ROWS = 4_000_000  # of a few numbers, at most about 64 bytes each; more are joined by a shuffle
 _RNG = np.random.default_rng(20)
 _FACTORS = _RNG.integers(1, 2**63, MINIMA, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _OFFSETS = _RNG.integers(0, 2**63, MINIMA, dtype=np.uint64)
@@ -132,8 +132,16 @@ def index_keys(nodes: DataFrame) -> DataFrame:
     return nodes.select("node", "signature").mapInArrow(task, "key long, node long")
 
 
+def small(rows: DataFrame) -> DataFrame:
+    """``rows`` of a few numbers, marked for broadcast if they are few enough: spares a shuffle of texts or sets."""
+    return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
+
+
 def compact_sets(docs: DataFrame, id_col: str, text_col: str, words: int, wanted: DataFrame) -> DataFrame:
-    """``node`` and ``members`` (the set, 5 bytes a shingle) of the documents that stand for ``wanted`` nodes."""
+    """``node`` and ``members`` (the set, 5 bytes a shingle) of the documents that stand for ``wanted`` nodes.
+
+    ``wanted`` has ``node``, ``doc_id`` and ``repeats``: how many rows have both.
+    """
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import xxhash
@@ -148,10 +156,11 @@ def compact_sets(docs: DataFrame, id_col: str, text_col: str, words: int, wanted
             yield pa.RecordBatch.from_arrays([pa.array(kept, pa.int64()), pa.array(members, pa.binary())], names=["node", "members"])
 
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    if wanted.count() <= BROADCAST_ROWS:  # spares a shuffle of all texts
-        wanted = F.broadcast(wanted)
-    found = texts.join(wanted, "doc_id").select("node", "text").mapInArrow(task, "node long, members binary")
-    return found.dropDuplicates(["node"])
+
+    def found(part: DataFrame) -> DataFrame:
+        return texts.join(small(part), "doc_id").select("node", "text").mapInArrow(task, "node long, members binary")
+
+    return found(wanted.where("repeats = 1")).union(found(wanted.where("repeats > 1")).dropDuplicates(["node"]))
 
 
 def _members(packed: bytes) -> np.ndarray:
@@ -176,9 +185,10 @@ def _agreeing(percent: int):
 
 def links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The ``pairs`` (a, b) whose full sets have at least ``percent`` per cent in common."""
-    a = sets.select(F.col("node").alias("a"), F.col("members").alias("in_a"))
-    b = sets.select(F.col("node").alias("b"), F.col("members").alias("in_b"))
-    both = pairs.select("a", "b").join(a, "a").join(b, "b").select("a", "b", "in_a", "in_b")
+    pairs = pairs.select("a", "b")
+    a = sets.select(F.col("node").alias("a"), F.col("members").alias("in_a")).join(small(pairs), "a")
+    b = sets.select(F.col("node").alias("b"), F.col("members").alias("in_b")).join(small(pairs.select("b").distinct()), "b")
+    both = a.join(b, "b").select("a", "b", "in_a", "in_b")
     return both.mapInArrow(_agreeing(percent), "a long, b long")
 
 
@@ -222,14 +232,16 @@ def links_of_one_pivot(placed: DataFrame, sets: DataFrame, percent: int) -> Data
     """
     opened = F.count_if(~F.col("settled"))
     sizes = placed.groupBy("pivot").agg(
-        F.ceil(opened / BLOCK_NODES).cast("int").alias("opens"), F.ceil(F.count_if("settled") / BLOCK_NODES).cast("int").alias("rest")
+        F.ceil(opened / BLOCK_NODES).cast("int").alias("opens"),
+        F.ceil(F.count_if("settled") / BLOCK_NODES).cast("int").alias("rest"),
+        F.count(F.lit(1)).alias("nodes"),
     )
-    sizes = sizes.where("opens > 0")
+    sizes = sizes.where("opens > 0 AND nodes > 1").drop("nodes")
     own = F.expr("if(settled, opens + pmod(xxhash64(node), rest), pmod(xxhash64(node), opens))").cast("int")
     meets = F.expr("sequence(0, if(settled, opens, opens + rest) - 1)")
     seated = placed.join(sizes, "pivot").withColumn("block", own).withColumn("other", F.explode(meets))
     seated = seated.select("pivot", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "node", "block", "settled")
-    return seated.join(sets, "node").groupBy("pivot", "low", "high").applyInArrow(_joined_in_block(percent), "a long, b long")
+    return sets.join(small(seated), "node").groupBy("pivot", "low", "high").applyInArrow(_joined_in_block(percent), "a long, b long")
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -273,6 +285,7 @@ def near_duplicate_groups(
     signed = materialize(signatures(docs, id_col, text_col, words))
     nodes = signed.where("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("signature").alias("signature"), F.first("n_shingles").alias("n"), F.first("sketch").alias("sketch"))
     nodes = materialize(nodes)
+    repeats = signed.where("doc_id IS NOT NULL").groupBy("node", "doc_id").agg(F.count(F.lit(1)).alias("repeats"))
     by_key = Window.partitionBy("key")
     met = index_keys(nodes).withColumn("size", F.count(F.lit(1)).over(by_key))
     met = materialize(met.where("size > 1"))
@@ -284,6 +297,7 @@ def near_duplicate_groups(
     shared = met.where("node != pivot").groupBy(F.col("node").alias("a"), F.col("pivot").alias("b")).count()
     best = shared.groupBy("a").agg(F.max_by("b", F.struct("count", "b")).alias("b"))
     involved = met.select("node").distinct().join(nodes.select("node", "doc_id").where("doc_id IS NOT NULL"), "node")
+    involved = materialize(involved.join(repeats, ["node", "doc_id"]))
     sets = materialize(compact_sets(docs, id_col, text_col, words, involved))
     first_pairs = materialize(best)
     first_links = materialize(links(first_pairs, sets, percent))
@@ -312,7 +326,7 @@ def near_duplicate_groups(
     crossing = left.join(right, (left["key"] == right["key"]) & F.expr("ca != cb AND fa != fb AND (fb = main OR a < b)") & may_agree(percent))
     crossing = crossing.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     tried = first_pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    more_links = links(crossing.join(tried, ["a", "b"], "left_anti"), sets, percent)
+    more_links = links(materialize(crossing.join(tried, ["a", "b"], "left_anti")), sets, percent)
     groups = components(first_links.union(family_links).union(more_links))
 
     member = signed.select("doc_id", "n_shingles", "node").join(groups, "node", "left").select(
