@@ -23,14 +23,16 @@ from fleetlake.session import materialize
 
 GROUP_ROWS = 256  # nodes compared with each other at once; larger groups are split
 BUCKET_NODES = 4000  # nodes whose codes a search task holds at once
+SCORED = 3  # finds scored exactly, for each neighbour wanted
 FOUND = "node long, ids array<long>, sims array<float>"
 
 
 def usable_vectors(table: DataFrame, id_col: str, vector_col: str) -> DataFrame:
-    """``vec_id`` and ``vector`` (doubles) of rows with an id and a finite, non-zero vector without nulls."""
+    """``vec_id`` and ``vector`` (floats stay floats) of rows with an id and a finite, non-zero vector without nulls."""
+    kind = "array<float>" if table.schema[vector_col].dataType.simpleString() == "array<float>" else "array<double>"
     v = F.col("vector")
     finite = F.forall(v, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    rows = table.select(F.col(id_col).cast("long").alias("vec_id"), F.col(vector_col).cast("array<double>").alias("vector"))
+    rows = table.select(F.col(id_col).cast("long").alias("vec_id"), F.col(vector_col).cast(kind).alias("vector"))
     return rows.where(F.col("vec_id").isNotNull() & v.isNotNull() & finite & F.exists(v, lambda x: x != 0))
 
 
@@ -233,8 +235,9 @@ def greedy_search(graph: DataFrame, starts: DataFrame, width: int = 192, expand:
 def _exact(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         if batch.num_rows:
-            score = np.einsum("ij,ij->i", _matrix(batch.column(2)), _matrix(batch.column(3)))
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(score, pa.float64())], names=["node", "id", "score"])
+            x, y = (_matrix(batch.column(c)).astype(np.float64) for c in (2, 3))
+            score = pa.array(np.einsum("ij,ij->i", x, y), pa.float64())
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), score], names=["node", "ids", "score"])
 
 
 def nearest_neighbours(
@@ -251,16 +254,18 @@ def nearest_neighbours(
     vectors = usable_vectors(table, id_col, vector_col)
     nodes = materialize(distinct_nodes(vectors, nearest + 1))
     graph = neighbour_graph(nodes.select("node", "vector"), degree=2 * nearest)
-    members = vectors.select("vec_id", "vector").distinct().join(nodes.select("node", "vector"), "vector").select("vec_id", "node")
-    asked = materialize(members.join(queries.select(F.col("query_id").alias("vec_id")).distinct(), "vec_id"))
+    wanted = vectors.join(queries.select(F.col("query_id").alias("vec_id")).distinct(), "vec_id").distinct()
+    asked = materialize(wanted.join(nodes.select("node", "vector"), "vector").select("vec_id", "node"))
     starts = asked.select("node").distinct()
-    beam = greedy_search(graph, starts.join(graph.select("node"), "node"))
-    finds = beam.select("node", F.explode("ids").alias("id")).union(starts.select("node", F.col("node").alias("id")))
-    there = nodes.select(F.col("node").alias("id"), F.col("vector").alias("there"))
-    scored = finds.join(there, "id").join(nodes.select("node", "vector"), "node").select("node", "id", "vector", "there")
-    scored = scored.mapInArrow(_exact, "node long, id long, score double")
-    rows = asked.select(F.col("vec_id").alias("query_id"), "node").join(scored, "node")
-    rows = rows.join(nodes.select(F.col("node").alias("id"), "ids"), "id").select("query_id", "score", F.explode("ids").alias("vec_id"))
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    ranked = rows.where("vec_id != query_id").withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= nearest)
+    beam = greedy_search(graph, starts)
+    finds = beam.select("node", F.explode(F.slice("ids", 1, SCORED * nearest)).alias("id")).union(starts.select("node", F.col("node").alias("id")))
+    there = nodes.select(F.col("node").alias("id"), "ids", F.col("vector").alias("there"))
+    scored = finds.join(there, "id").join(nodes.select("node", "vector"), "node").select("node", "ids", "vector", "there")
+    scored = scored.mapInArrow(_exact, "node long, ids array<long>, score double").select("node", "score", F.explode("ids").alias("vec_id"))
+    # Equal queries share their finds: one more than wanted, as each leaves out itself.
+    best = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("score"), "vec_id"))
+    shared = scored.withColumn("place", best).where(F.col("place") <= nearest + 1).drop("place")
+    rows = asked.select(F.col("vec_id").alias("query_id"), "node").join(shared, "node").where("vec_id != query_id")
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    ranked = rows.withColumn("rank", rank).where(F.col("rank") <= nearest)
     return ranked.select("query_id", "rank", "vec_id", "score")
