@@ -60,6 +60,37 @@ def speed_by_weather_condition(fact: DataFrame) -> DataFrame:
     )
 
 
+def dashboard_cube(fact: DataFrame) -> DataFrame:
+    """Fact rows, devices, mean speed and temperature by every subset of UTC date, make and weather condition.
+
+    ``by_date``, ``by_make`` and ``by_condition`` say what a row is grouped by,
+    so facts without a value are told from a total. Facts are first reduced to
+    one row per device and full group; only those are repeated for each subset.
+    """
+    dimensions = {"date": "trip_date", "make": "make", "condition": "condition"}
+    per_device = fact.groupBy(
+        utc_date(F.col("trip_timestamp")).alias("trip_date"),
+        F.col("vehicle_make").alias("make"),
+        normalised_condition(F.col("weatherCondition")).alias("condition"),
+        "deviceId",
+    ).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum("vehicle_speed").alias("speed"),
+        F.count("vehicle_speed").alias("speeds"),
+        F.sum("temperature").alias("warmth"),
+        F.count("temperature").alias("temperatures"),
+    )
+    cube = per_device.cube(*dimensions.values()).agg(
+        *[(F.grouping(column) == 0).alias(f"by_{name}") for name, column in dimensions.items()],
+        F.sum("n").alias("fact_rows"),
+        F.countDistinct("deviceId").alias("devices"),
+        F.try_divide(F.sum("speed"), F.sum("speeds")).alias("avg_speed"),
+        F.try_divide(F.sum("warmth"), F.sum("temperatures")).alias("avg_temperature"),
+    )
+    flags = [f"by_{name}" for name in dimensions]
+    return cube.select(*flags, *dimensions.values(), "fact_rows", "devices", "avg_speed", "avg_temperature")
+
+
 def hourly_fleet_activity(vehicle: DataFrame) -> DataFrame:
     """Readings, moving readings and active devices per UTC hour of event time."""
     per_device = (

@@ -142,6 +142,26 @@ def first_arrival(
     )
 
 
+def arrival_delays(
+    plans: DataFrame, steps: DataFrame, routes: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS
+) -> DataFrame:
+    """Per planned and driven route: when it should arrive, when it did, and the seconds between (negative: early).
+
+    The plan issued last counts, even if it withdraws the arrival time. A route
+    whose origin already passes the arrival test has no arrival time, as the
+    test cannot tell one there.
+    """
+    latest = F.max(F.struct("issued_at", "plan_id", "planned_arrival"))
+    planned = plans.groupBy("route_id").agg(latest.alias("plan")).select("route_id", "plan.planned_arrival")
+    starts_there = quadrant_reached(F.col("origin_lat"), F.col("origin_lon"), F.col("dest_lat"), F.col("dest_lon"))
+    driven = routes.join(planned, "route_id").join(steps.select("route_id").distinct(), "route_id", "left_semi")
+    arrivals = first_arrival(steps, routes, bucket_seconds).select("route_id", F.col("arrived_at").alias("first_at"))
+    arrived_at = F.when(~F.coalesce(starts_there, F.lit(False)), F.col("first_at"))
+    delay = F.unix_micros("arrived_at") - F.unix_micros("planned_arrival")
+    timed = driven.join(arrivals, "route_id", "left").withColumn("arrived_at", arrived_at)
+    return timed.select("route_id", "deviceId", "planned_arrival", "arrived_at", (delay / 1e6).alias("delay_s"))
+
+
 def trip_distance(
     steps: DataFrame, routes: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS
 ) -> DataFrame:

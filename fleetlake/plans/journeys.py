@@ -71,6 +71,21 @@ WHERE k = 1
 """
 )
 
+ARRIVAL_DELAYS_SQL = (
+    "WITH arrivals AS (" + FIRST_ARRIVAL_SQL + """),
+latest AS (
+  SELECT * FROM arrival_plans
+  QUALIFY row_number() OVER (PARTITION BY route_id ORDER BY issued_at DESC NULLS LAST, plan_id DESC NULLS LAST) = 1),
+timed AS (
+  SELECT r.route_id, r.deviceId, p.planned_arrival,
+         CASE WHEN NOT coalesce(r.origin_lat >= r.dest_lat AND r.origin_lon <= r.dest_lon, false)
+              THEN a.arrived_at END AS arrived_at
+  FROM routes r JOIN latest p ON r.route_id = p.route_id LEFT JOIN arrivals a ON r.route_id = a.route_id
+  WHERE r.route_id IN (SELECT route_id FROM odometry_steps))
+SELECT *, (epoch_us(arrived_at) - epoch_us(planned_arrival)) / 1e6 AS delay_s FROM timed
+"""
+)
+
 TRIP_DISTANCE_SQL = (
     "WITH " + _POSITIONS + """,
 legs AS (
@@ -189,6 +204,12 @@ def first_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
     return tracks.first_arrival(*_inputs(spark, data_dir))
 
 
+def arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late or early each journey arrived, against the plan in force."""
+    plans, steps, routes = (read_table(spark, data_dir, t) for t in ("arrival_plans", "odometry_steps", "routes"))
+    return tracks.arrival_delays(plans, steps, routes)
+
+
 def trip_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Great-circle distance along each rebuilt journey track."""
     return tracks.trip_distance(*_inputs(spark, data_dir))

@@ -163,6 +163,12 @@ class Warehouse:
         self.replace_raw_tables({feed: frame})
         return self.spark.table(self.name(feed))
 
+    def replace_table(self, table: str, frame: DataFrame) -> DataFrame:
+        """Store ``frame`` as a table of its own columns, in place of what the table held."""
+        self.create_table(table, frame.schema)
+        self._point(table, self._stage(table, frame, frame.schema))
+        return self.read(table)
+
     def load_raw(self, landing_folders: list[str], copy: bool = True) -> None:
         """Load everything landed into the raw tables named by the folders."""
         if copy:

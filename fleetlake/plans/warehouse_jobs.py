@@ -12,7 +12,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlake.plans.marts import FACT_TRIP_SQL
+from fleetlake.operators import profiles
+from fleetlake.plans.marts import FACT_TRIP_SQL, fact_trip
 from fleetlake.plans.streams import record_broker
 from fleetlake.plans.warehouse import MART_BY_DAY, STAGING_VIEWS, Warehouse
 from fleetlake.schemas import FEEDS, GPS_DATA, VEHICLE_DATA, WEATHER_DATA
@@ -47,6 +48,18 @@ FACT_TRIP_BY_DAY_SQL = (
     + ")"
 )
 
+DASHBOARD_CUBE_SQL = (
+    "WITH fact AS (" + FACT_TRIP_BY_DAY_SQL + r"""),
+facts AS (
+  SELECT *, vehicle_make AS make, lower(regexp_replace(weatherCondition, '^\s+|\s+$', '', 'g')) AS condition
+  FROM fact)
+SELECT grouping(trip_date) = 0 AS by_date, grouping(make) = 0 AS by_make, grouping(condition) = 0 AS by_condition,
+       trip_date, make, condition, count(*) AS fact_rows, count(DISTINCT deviceId) AS devices,
+       avg(vehicle_speed) AS avg_speed, avg(temperature) AS avg_temperature
+FROM facts GROUP BY CUBE (trip_date, make, condition)
+"""
+)
+
 
 def new_warehouse(spark: SparkSession, purpose: str) -> Warehouse:
     """A warehouse in a fresh folder and database, for one run."""
@@ -113,6 +126,12 @@ def fact_trip_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return wh.rebuild_fact_trip_by_day()
 
 
+def dashboard_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dashboard's figures at every level of date, make and weather, stored as a table."""
+    cube = profiles.dashboard_cube(fact_trip(spark, data_dir))
+    return new_warehouse(spark, "dashboard").replace_table("dashboard_cube", cube)
+
+
 def messages_to_fact_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """End to end: ingest the three topics, load what landed, build fact_trip."""
     work = new_work_dir(spark, "end-to-end")

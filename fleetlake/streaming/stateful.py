@@ -19,7 +19,8 @@ touched, so give each stream a folder of its own.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import contextlib
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,7 +35,7 @@ from fleetlake.operators.quality import decode_records
 from fleetlake.operators.staging import is_moving
 from fleetlake.schemas import FEEDS, GPS_DATA, VEHICLE_DATA, feed_schema
 from fleetlake.sources.broker import Broker
-from fleetlake.session import dynamic_partition_overwrite, materialize
+from fleetlake.session import dynamic_partition_overwrite
 from fleetlake.streaming.ingest import Landing, feed_stream, run_queries, start_to_parquet
 
 BATCH_ID = "batch_id"
@@ -146,9 +147,9 @@ def upsert_partitions(
     """Upsert ``updates`` into a table partitioned by ``partition_col``.
 
     Only the partitions the updates fall in are rewritten: their current rows
-    minus the updated keys, plus the updates. The merged rows are
-    materialised before the write, so the table is never read and
-    overwritten by one job. Replaying the same updates gives the same table.
+    minus the updated keys, plus the updates. Partitions are replaced only
+    after all merged rows have been written beside them, so the write can read
+    the table it replaces. Replaying the same updates gives the same table.
     The touched partition values are a short list (the days a micro-batch
     touches), collected to build the filter.
     """
@@ -165,11 +166,21 @@ def upsert_partitions(
     if None in touched:
         in_touched = in_touched | F.col(partition_col).isNull()
     kept = current.where(in_touched).join(updates.select(*keys), keys, "left_anti")
-    merged = materialize(kept.unionByName(updates.select(*current.columns)))
+    merged = kept.unionByName(updates.select(*current.columns))
     with dynamic_partition_overwrite(spark):
         merged.write.insertInto(table, overwrite=True)
 
 
+@contextlib.contextmanager
+def kept_batch(batch: DataFrame) -> Iterator[DataFrame]:
+    """``batch`` computed once for all reads within the block, then released."""
+    batch.persist()
+    try:
+        yield batch
+    finally:
+        batch.unpersist()
+
+
 def start_windowed_speed(
     spark: SparkSession,
     broker: Broker,
@@ -190,7 +201,8 @@ def start_windowed_speed(
     )
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        upsert_partitions(spark, table, location, batch, ["deviceId", "window_start"], "window_date")
+        with kept_batch(batch) as updates:
+            upsert_partitions(spark, table, location, updates, ["deviceId", "window_start"], "window_date")
 
     writer = windows.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write)
     if available_now:
@@ -233,23 +245,30 @@ def device_state(records: DataFrame) -> DataFrame:
     )
 
 
+def stream_id(spark: SparkSession, checkpoint: str) -> str:
+    """The id Spark keeps in a stream's checkpoint: the same after a restart, another with a new checkpoint."""
+    return spark.read.schema("id string").json(f"{checkpoint}/metadata").first()["id"]
+
+
 def upsert_snapshot(
     spark: SparkSession,
     table: str,
     root: str,
     updates: DataFrame,
     keys: list[str],
+    stream: str,
     batch_id: int,
 ) -> None:
     """Upsert ``updates`` into ``table`` by ``keys``: changed keys replaced, new ones added.
 
-    The new contents go to a version folder named for the batch, and the
-    table is then pointed at it, so readers see the old or the new snapshot.
-    A replayed batch finds the table already at its version and does nothing.
+    The new contents go to a version folder named for the stream and batch,
+    and the table is then pointed at it, so readers see the old or the new
+    snapshot. A replayed batch finds the table already at its version and does
+    nothing; the first batch of another stream is never taken for a replay.
     Each batch rewrites one row per key, so keep this for key sets of bounded
     size, such as one row per device.
     """
-    location = f"{root.rstrip('/')}/v-{batch_id:012d}"
+    location = f"{root.rstrip('/')}/v-{stream}-{batch_id:012d}"
     if spark.catalog.tableExists(table):
         current_location = (
             spark.sql(f"DESCRIBE TABLE EXTENDED {table}")
@@ -280,7 +299,7 @@ def start_device_state(
     changed = device_state(broker.read_stream(spark, [GPS_DATA]))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        upsert_snapshot(spark, table, root, batch, ["deviceId"], batch_id)
+        upsert_snapshot(spark, table, root, batch, ["deviceId"], stream_id(spark, checkpoint), batch_id)
 
     writer = changed.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write)
     if available_now:
@@ -311,7 +330,7 @@ def current_route_arrivals(positions: DataFrame, routes: DataFrame) -> DataFrame
         "deviceId", "depart_at", "route_id", "dest_lat", "dest_lon"
     )
     matched = asof_join(
-        positions,
+        positions.where(F.col("deviceId").isNotNull() & F.col("timestamp").isNotNull()),
         planned,
         by=["deviceId"],
         left_time="timestamp",
@@ -319,6 +338,7 @@ def current_route_arrivals(positions: DataFrame, routes: DataFrame) -> DataFrame
         tiebreak=["route_id"],
         payload=["dest_lat", "dest_lon"],
         match_col="route",
+        left_keys_present=True,
     )
     return matched.where(
         F.col("route").isNotNull()
@@ -352,8 +372,9 @@ def start_arrival_alerts(
     positions = gps_positions(broker.read_stream(spark, [GPS_DATA]))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        alerts = current_route_arrivals(batch, routes_loader())
-        alerts.write.mode("overwrite").parquet(f"{folder}/{BATCH_ID}={batch_id}")
+        with kept_batch(batch) as found:
+            alerts = current_route_arrivals(found, routes_loader())
+            alerts.write.mode("overwrite").parquet(f"{folder}/{BATCH_ID}={batch_id}")
 
     writer = positions.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
     if available_now:
@@ -411,15 +432,11 @@ def live_fact_trip(spark: SparkSession, broker: Broker, delay: str = "10 minutes
     Each side is watermarked on its event time; a vehicle reading without a
     GPS or weather match is emitted once the watermark passes its time.
     Records later than ``delay`` behind the watermark are dropped by the
-    stream, and readings without an event time cannot be placed against a
-    watermark at all; the batch refresh keeps both.
+    stream; the batch refresh keeps them. Readings without an event time match
+    nothing and pass at once.
     """
-    vehicle = (
-        feed_stream(spark, broker, VEHICLE_DATA)
-        .where(is_moving(F.col("speed")) & F.col("timestamp").isNotNull())
-        .withWatermark("timestamp", delay)
-        .alias("v")
-    )
+    moving = feed_stream(spark, broker, VEHICLE_DATA).where(is_moving(F.col("speed")))
+    vehicle = moving.where(F.col("timestamp").isNotNull()).withWatermark("timestamp", delay).alias("v")
     gps = (
         feed_stream(spark, broker, GPS_DATA)
         .where(F.col("timestamp").isNotNull())
@@ -454,7 +471,7 @@ def live_fact_trip(spark: SparkSession, broker: Broker, delay: str = "10 minutes
         (F.col("v.deviceId") == F.col("w_device")) & (F.col("v.timestamp") == F.col("w_ts")),
         "leftOuter",
     )
-    return joined.select(
+    matched = joined.select(
         F.col("v.id").alias("vehicle_id"),
         F.col("v.deviceId").alias("deviceId"),
         F.col("v.timestamp").alias("trip_timestamp"),
@@ -471,6 +488,17 @@ def live_fact_trip(spark: SparkSession, broker: Broker, delay: str = "10 minutes
         "humidity",
         "windSpeed",
     )
+    untimed = moving.where(F.col("timestamp").isNull()).select(
+        F.col("id").alias("vehicle_id"),
+        "deviceId",
+        F.col("timestamp").alias("trip_timestamp"),
+        F.col("speed").alias("vehicle_speed"),
+        F.col("direction").alias("vehicle_direction"),
+        F.col("make").alias("vehicle_make"),
+        F.col("model").alias("vehicle_model"),
+        F.col("year").cast("bigint").alias("vehicle_year"),
+    )
+    return matched.unionByName(untimed, allowMissingColumns=True)
 
 
 __all__ = [

@@ -7,13 +7,14 @@ from rowcheck import assert_same_rows
 
 from fleetlake.plans import journeys
 
-TABLES = ("vehicle_data", "gps_data", "weather_data", "routes", "odometry_steps")
+TABLES = ("vehicle_data", "gps_data", "weather_data", "routes", "odometry_steps", "arrival_plans")
 
 CASES = [
     (journeys.track_positions, journeys.TRACK_POSITIONS_SQL),
     (journeys.arrival_flag, journeys.ARRIVAL_FLAG_SQL),
     (journeys.trip_until_arrival, journeys.TRIP_UNTIL_ARRIVAL_SQL),
     (journeys.first_arrival, journeys.FIRST_ARRIVAL_SQL),
+    (journeys.arrival_delays, journeys.ARRIVAL_DELAYS_SQL),
     (journeys.trip_distance, journeys.TRIP_DISTANCE_SQL),
     (journeys.route_progress, journeys.ROUTE_PROGRESS_SQL),
     (journeys.track_vs_gps_drift, journeys.TRACK_VS_GPS_DRIFT_SQL),

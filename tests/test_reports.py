@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from rowcheck import duck_rows, rows_of
 
-from fleetlake.plans import reports
+from fleetlake.plans import reports, warehouse_jobs
 
 FEEDS = ("vehicle_data", "gps_data", "weather_data")
 
@@ -26,6 +26,7 @@ CASES = [
     (reports.reading_id_conflicts, reports.READING_ID_CONFLICTS_SQL),
     (reports.orphan_feed_readings, reports.ORPHAN_FEED_READINGS_SQL),
     (reports.daily_feed_coverage, reports.DAILY_FEED_COVERAGE_SQL),
+    (warehouse_jobs.dashboard_cube, warehouse_jobs.DASHBOARD_CUBE_SQL),
 ]
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from fleetlake.functions.messages import decode_feed
 from fleetlake.operators import quality
 from fleetlake.session import new_work_dir
-from fleetlake.schemas import FEEDS, GPS_DATA, VEHICLE_DATA, feed_schema
+from fleetlake.schemas import FEEDS, GPS_DATA, MESSAGE_SCHEMA, VEHICLE_DATA, feed_schema
 from fleetlake.sources.broker import Broker
 from fleetlake.sources.tables import read_table
 from fleetlake.streaming import ingest, stateful
@@ -151,3 +151,31 @@ def test_windowed_speed_table_upserts_per_day(spark, split_broker):
     # A restart without new records changes nothing.
     stateful.start_windowed_speed(spark, broker, table, f"{work}/table", f"{work}/ck").awaitTermination()
     assert rows_of(spark.table(table).select(*stateful.WINDOWED_SPEED_SCHEMA.fieldNames())) == rows_of(batch)
+
+
+def test_device_state_restarted_with_a_new_checkpoint_takes_new_records(spark, mid_dir):
+    records = read_table(spark, mid_dir, "feed_messages").where(F.col("topic") == GPS_DATA)
+    work = _work(spark)
+    table = f"default.state_{os.path.basename(work).replace('-', '_')}"
+    early = F.col("offset") % 2 == 0
+    records.where(early).write.parquet(f"{work}/broker")
+    broker = Broker.files(f"{work}/broker")
+    stateful.start_device_state(spark, broker, table, f"{work}/table", f"{work}/first").awaitTermination()
+    records.where(~early).write.mode("append").parquet(f"{work}/broker")
+    stateful.start_device_state(spark, broker, table, f"{work}/table", f"{work}/second").awaitTermination()
+    assert rows_of(spark.table(table)) == rows_of(stateful.device_state(records))
+
+
+def test_live_facts_keep_readings_without_a_time(spark):
+    values = [  # made-up readings
+        '{"id":"a","deviceId":"d","speed":5.0}',
+        '{"id":"b","deviceId":"d","speed":0.0}',
+        '{"id":"c","deviceId":"d","timestamp":"2026-03-24T22:11:16","speed":7.0}',
+    ]
+    rows = [(None, v.encode(), VEHICLE_DATA, 0, i, None, 0) for i, v in enumerate(values)]
+    work = _work(spark)
+    spark.createDataFrame(rows, MESSAGE_SCHEMA).write.parquet(f"{work}/broker")
+    live = stateful.live_fact_trip(spark, Broker.files(f"{work}/broker"))
+    ingest.start_to_parquet(live, f"{work}/out", f"{work}/ck").awaitTermination()
+    got = spark.read.schema(live.schema).parquet(f"{work}/out").where("trip_timestamp IS NULL").collect()
+    assert [(r.vehicle_id, r.vehicle_speed, r.gps_location) for r in got] == [("a", 5.0, None)]
