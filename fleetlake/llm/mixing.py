@@ -1,19 +1,33 @@
 """Interleaving sources to target weights by proportionate-fair scheduling.
 
-Documents of a source are dealt into blocks. Of a source with weight ``w``,
-block ``j`` may run from slot ``floor(j / w)`` and must run before slot
-``ceil((j + 1) / w)``; in every slot the released block with the earliest
-deadline runs. So at any point each source is less than one block from its
-exact share. Weights are shares of a fixed period, whose schedule is computed
-once and repeats: any row finds its slot from its rank alone.
+Documents of a source are dealt into blocks, and sources are paired into a
+tree, the two lightest first. Between the two sides of a pair slots are dealt
+proportionately fair: side ``w`` of a pair of weight ``v`` has its block ``j``
+where ``(j + 1/2) * v / w`` falls, so each side is at most half a block from its
+share of the pair's slots. From the rank of a row alone, a few such steps up
+the tree give its slot in the whole run, with no table of slots and no error
+that grows with the run. As weights at least double every two steps up, the
+half blocks add up to less than two blocks: so far at most is a source from its
+exact share at any point.
 """
 
 from __future__ import annotations
 
+import heapq
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+UNITS = 1 << 40
+LEAST = 1 << 10
 
-PERIOD = 1000
+Step = tuple[int, int, bool]  # weight of the side, weight of the pair, whether the side goes first on a tie
+
+STEPS = T.ArrayType(
+    T.StructType([T.StructField("side", T.LongType()), T.StructField("pair", T.LongType()), T.StructField("first", T.BooleanType())])
+)
 
 
 def source_weights(docs: DataFrame, source_col: str = "source", power: float = 0.7) -> DataFrame:
@@ -21,42 +35,37 @@ def source_weights(docs: DataFrame, source_col: str = "source", power: float = 0
     return docs.groupBy(F.col(source_col).alias("source")).agg(F.pow(F.count(F.lit(1)), F.lit(power)).alias("weight"))
 
 
-def fair_schedule(weights: DataFrame, period: int = PERIOD) -> DataFrame:
-    """One period of the schedule: ``source``, ``share`` (its blocks in a period), ``turn`` and ``slot``.
+def fair_steps(weights: Sequence[float]) -> list[list[Step]]:
+    """For each weight the steps from its source up to the whole run.
 
-    Every source gets at least one slot and the period grows with the number
-    of sources, which must fit one row (thousands, not millions).
+    Weights become whole numbers, so that no two blocks can meet in a slot;
+    shares below a billionth count as a billionth.
     """
-    listed = weights.agg(F.sort_array(F.collect_list(F.struct("weight", "source"))).alias("s"))
-    # Each list is bound to a lambda variable where it is used again, so that it is computed once.
-    shares = listed.where("size(s) > 0").selectExpr(
-        "s",
-        f"""transform(array(struct(greatest({period}, 10 * size(s)) AS d, aggregate(s, 0D, (a, x) -> a + x.weight) AS total)),
-            c -> transform(s, x -> greatest(1, int(floor(x.weight / c.total * c.d)))))[0] AS floors""",
-    ).selectExpr(
-        "s",
-        # Rounding leaves the sum off by a little; the largest source takes the difference.
-        f"""transform(array(floors), f -> transform(
-            array(greatest({period}, 10 * size(s)) - aggregate(f, 0, (a, y) -> a + y)),
-            rest -> transform(f, (x, i) -> if(i = size(f) - 1, x + rest, x)))[0])[0] AS n""",
-    )
-    earliest = """array_min(transform(
-        filter(sequence(0, size(m) - 1), i -> state.done[i] < m[i] AND state.done[i] * d div m[i] <= t),
-        i -> struct(((state.done[i] + 1) * d + m[i] - 1) div m[i] AS deadline, i AS i))).i"""
-    plan = shares.selectExpr(
-        "s",
-        f"""transform(array(n), m -> transform(array(aggregate(m, 0, (a, y) -> a + y)), d -> struct(m AS n, aggregate(
-            sequence(0, d - 1),
-            struct(transform(m, x -> 0) AS done, cast(array() AS array<int>) AS plan),
-            (state, t) -> transform(array({earliest}), next -> struct(
-                transform(state.done, (x, i) -> if(i = next, x + 1, x)) AS done,
-                concat(state.plan, array(next)) AS plan))[0]).plan AS plan))[0])[0] AS p""",
-    ).selectExpr("s", "p.n AS n", "p.plan AS plan")
-    slots = plan.selectExpr("s", "n", "size(plan) AS period", "posexplode(plan) AS (slot, i)")
-    order = Window.partitionBy("source").orderBy("slot")
-    return slots.selectExpr("s[i].source AS source", "n[i] AS share", "period", "slot").withColumn(
-        "turn", F.row_number().over(order) - 1
-    )
+    top = max(weights, default=1)
+    total = sum(w / top for w in weights)
+    units = [max(LEAST, round(w / top / total * UNITS)) for w in weights]
+    above: dict[int, tuple[int, Step]] = {}  # node: the pair it is in, its step
+    heap = [(u, i) for i, u in enumerate(units)]
+    heapq.heapify(heap)
+    for pair in range(len(units), 2 * len(units) - 1):
+        (light, a), (heavy, b) = heapq.heappop(heap), heapq.heappop(heap)
+        above[a] = pair, (light, light + heavy, False)
+        above[b] = pair, (heavy, light + heavy, True)
+        heapq.heappush(heap, (light + heavy, pair))
+    paths = []
+    for node in range(len(units)):
+        path = []
+        while node in above:
+            node, step = above[node]
+            path.append(step)
+        paths.append(path)
+    return paths
+
+
+def slot_of(block: str, steps: str) -> str:
+    """SQL for the slot of a source's block; products of slots and weights need more than 64 bits."""
+    reach = "cast(2 * m + 1 AS decimal(20, 0)) * cast(x.pair AS decimal(14, 0))"
+    return f"aggregate({steps}, {block}, (m, x) -> ({reach} - int(x.first)) div (2 * x.side))"
 
 
 def mix_sources(
@@ -75,18 +84,23 @@ def mix_sources(
     or repeated: when a source runs out, its slots fall away and the others go
     on in their proportions. Inside a source, documents come in the order of
     a hash of their id, so repeated runs agree. Null sources are one source.
+    The list of sources must fit in the driver's memory.
     """
     present = docs.groupBy(F.col(source_col).alias("source")).agg(F.count(F.lit(1)).alias("rows"))
     if weights is None:
-        weights = present.select("source", F.pow("rows", F.lit(0.7)).alias("weight"))
+        weights = present.withColumn("weight", F.pow("rows", F.lit(0.7)))
     else:
         given = weights.where("weight > 0 AND weight < double('inf')").groupBy(F.col("source").alias("given")).agg(F.max("weight").alias("weight"))
         joined = present.join(given, F.col("source").eqNullSafe(F.col("given")), "left")
         least = given.agg(F.min("weight").alias("least"))
-        weights = joined.join(F.broadcast(least)).selectExpr("source", "coalesce(weight, least / 1000, 1D) AS weight")
-    schedule = fair_schedule(weights)
+        weights = joined.join(F.broadcast(least)).selectExpr("source", "rows", "double(coalesce(weight, least / 1000, 1D)) AS weight")
+    listed = weights.select("source", "rows", "weight").orderBy("weight", "source").collect()
+    steps = docs.sparkSession.createDataFrame(
+        [(r.source, path) for r, path in zip(listed, fair_steps([r.weight for r in listed]))],
+        T.StructType([T.StructField("t_source", docs.schema[source_col].dataType), T.StructField("steps", STEPS)]),
+    )
 
-    total = max(1, docs.count())
+    total = max(1, sum(r.rows for r in listed))
     bits = max(1, min(30, (total // rows_per_bucket).bit_length()))
     rows = docs.select(
         F.struct("*").alias("row"), F.col(source_col).alias("source"), F.xxhash64(F.col(id_col), F.lit(7)).alias("h")
@@ -106,10 +120,7 @@ def mix_sources(
         offsets, F.col("source").eqNullSafe(F.col("o_source")) & (F.col("bucket") == F.col("o_bucket")), "left"
     ).withColumn("rank", F.col("offset") + F.col("place") - 1)
     blocks = ranked.select("row", "source", "rank", F.expr(f"rank div {block_rows}").alias("block"))
-    turns = schedule.groupBy(F.col("source").alias("t_source")).agg(
-        F.first("share").alias("share"), F.first("period").alias("period"), F.sort_array(F.collect_list("slot")).alias("slots")
+    placed = blocks.join(F.broadcast(steps), F.col("source").eqNullSafe(F.col("t_source")))
+    return placed.selectExpr("row", "block", f"{slot_of('block', 'steps')} AS slot", "rank").selectExpr(
+        "row", "block", "slot", f"slot * {block_rows} + rank % {block_rows} AS mix_order"
     )
-    placed = blocks.join(F.broadcast(turns), F.col("source").eqNullSafe(F.col("t_source")))
-    return placed.selectExpr(
-        "row", "block", "(block div share) * period + slots[int(block % share)] AS slot", "rank"
-    ).selectExpr("row", "block", "slot", f"slot * {block_rows} + rank % {block_rows} AS mix_order")

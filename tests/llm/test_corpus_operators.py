@@ -98,6 +98,16 @@ def test_mix_keeps_every_row_and_stays_within_a_block(spark):
     assert mixing.mix_sources(docs.limit(0)).isEmpty()
 
 
+def test_mix_keeps_large_sources_beside_many_tiny_ones(spark):
+    sizes = {f"large{i:02}": 40 for i in range(20)} | {f"tiny{i:02}": 1 for i in range(75)}
+    names = [s for s, n in sizes.items() for _ in range(n)]
+    docs = spark.createDataFrame([(i, "", s, "k", "h") for i, s in enumerate(names)], SCHEMA)
+    weights = spark.createDataFrame([(s, 15849.0 if n > 1 else 1.0) for s, n in sizes.items()], "source string, weight double")
+    got = mixing.mix_sources(docs, weights, block_rows=1).select("row.doc_id", "mix_order").collect()
+    assert sorted(r.doc_id for r in got) == list(range(len(names)))
+    assert len({r.mix_order for r in got}) == len(names)
+
+
 def test_near_duplicates_match_all_pairs(spark, docs):
     rng = random.Random(3)
     made = []
