@@ -108,6 +108,19 @@ def test_mix_keeps_large_sources_beside_many_tiny_ones(spark):
     assert len({r.mix_order for r in got}) == len(names)
 
 
+def test_mix_follows_uneven_weights_over_a_long_run(spark):
+    weights = dict(zip("abcdefghi", (1.0, 1.01, 1.02, 2.03, 3.1, 5.2, 8.3, 13.5, 21.7)))
+    share = {s: w / sum(weights.values()) for s, w in weights.items()}
+    names = [s for s in share for _ in range(int(6000 * share[s]) + 3)]
+    docs = spark.createDataFrame([(i, "", s, "k", "h") for i, s in enumerate(names)], SCHEMA)
+    frame = spark.createDataFrame(list(weights.items()), "source string, weight double")
+    got = mixing.mix_sources(docs, frame, block_rows=1).select("row.source", "mix_order").orderBy("mix_order").collect()
+    seen = dict.fromkeys(share, 0)
+    for t, r in enumerate(got[:6000], 1):
+        seen[r.source] += 1
+        assert all(abs(seen[s] - w * t) < 2 for s, w in share.items())
+
+
 def test_near_duplicates_match_all_pairs(spark, docs):
     rng = random.Random(3)
     made = []
