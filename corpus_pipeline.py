@@ -49,8 +49,12 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of all documents in sequences of 4096, filled in the order of the files."""
-    return packing.pack_documents(docs, tokenizer_file("word_bpe_49k.json"))
+    """Token ids of all documents in sequences of 4096, filled in the order of the mix.
+
+    Spark reads the largest files first, so the documents are put in order again.
+    """
+    ordered = mixed_sources(spark, docs.select("doc_id", "source", "text"), sf_dir)
+    return packing.pack_documents(ordered, tokenizer_file("word_bpe_49k.json"))
 
 
 STAGES: list[tuple[str, Stage]] = [
