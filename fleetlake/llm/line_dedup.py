@@ -1,33 +1,48 @@
 """Removing passages that repeat across documents, by windows of three lines.
 
-Every three consecutive lines of a document are hashed together. A window that
-occurs more than once anywhere stays where it comes first (smallest document
-id, then first line); everywhere else its lines go, and overlapping windows
-merge, so a repeated passage disappears as a whole. All steps are joins and
-aggregates on hashes; only the last one touches the texts again.
+Long lines are first cut behind punctuation, so that a passage inside one line
+is seen as well. Every three consecutive pieces of a document are hashed
+together. A window that occurs more than once anywhere stays where it comes
+first (smallest document id, then first piece); everywhere else its pieces go,
+and overlapping windows merge, so a repeated passage disappears as a whole. Parts
+of lines go only in passages of 40 words or more, as short phrases repeat by
+chance. All steps are joins and aggregates on hashes; only the last one touches
+the texts again.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 WINDOW = 3
+LONG_LINE = 80
+PASSAGE_WORDS = 40
+
+
+def pieces(text_col: str) -> str:
+    """SQL for the pieces of a text in order: ``line`` (its number), ``whole`` (the line is not cut) and ``t``."""
+    cut = f"if(length(l) > {LONG_LINE}, split(l, '(?<=[.!?,;:] )(?=[^ ])'), array(l))"
+    return f"""flatten(transform(split(`{text_col}`, '\n'), (l, line) ->
+        transform(array({cut}), c -> transform(c, t -> struct(line, size(c) = 1 AS whole, t)))[0]))"""
 
 
 def repeated_windows(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """Lines to remove: ``key``, ``text_hash`` and the list ``gone`` of line numbers."""
+    """Pieces to remove: ``key``, ``text_hash`` and the list ``gone`` of their numbers."""
+    words = "length(x.t) - length(replace(x.t, ' ', '')) + 1"
     lines = docs.select(
         F.col(id_col).alias("key"),
         F.xxhash64(text_col).alias("text_hash"),
-        F.expr(f"filter(transform(split(`{text_col}`, '\n'), (l, i) -> struct(i, trim(l) AS t)), x -> x.t != '')").alias("l"),
+        F.expr(f"filter(transform({pieces(text_col)}, (x, i) -> struct(i, x.whole, trim(x.t) AS t)), x -> x.t != '')").alias("l"),
     ).where(F.size("l") >= WINDOW)
+    lines = lines.withColumn("l", F.expr(f"transform(l, x -> struct(x.i, x.whole, x.t, {words} AS n))"))
     windows = lines.select(
         "key",
         "text_hash",
         F.expr(
             f"""explode(transform(sequence(1, size(l) - {WINDOW - 1}), p -> struct(
-                xxhash64(l[p-1].t, l[p].t, l[p+1].t) AS h, p, l[p-1].i AS a, l[p].i AS b, l[p+1].i AS c)))"""
+                xxhash64(l[p-1].t, l[p].t, l[p+1].t) AS h, p, l[p-1].i AS a, l[p].i AS b, l[p+1].i AS c,
+                l[p-1].whole AND l[p].whole AND l[p+1].whole AS whole, l[p-1].n AS na, l[p].n AS nb, l[p+1].n AS nc)))"""
         ).alias("w"),
     ).select("key", "text_hash", "w.*")
     place = F.struct(F.col("key").isNull().alias("n"), "key", "text_hash", "p")
@@ -41,22 +56,36 @@ def repeated_windows(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     # Where a document repeats itself with an overlap, the first occurrence stays whole.
     kept_until = F.when(same_document, F.col("first.p") + WINDOW - 1).otherwise(0)
     later = windows.join(first, "h").where(~(same_document & (F.col("first.p") == F.col("p"))))
-    lines_of = F.array(*(F.when(F.col("p") + k > kept_until, F.col(c)) for k, c in enumerate("abc")))
+    # Three whole lines are a passage, however short.
+    words_of = {c: F.when(F.col("whole"), PASSAGE_WORDS).otherwise(F.col(f"n{c}")) for c in "abc"}
+    pieces_of = F.array(
+        *(
+            F.when(F.col("p") + k > kept_until, F.struct((F.col("p") + k).alias("p"), F.col(c).alias("i"), words_of[c].alias("n")))
+            for k, c in enumerate("abc")
+        )
+    )
+    document = ["key", "text_hash"]
+    found = later.select(*document, F.explode(F.array_compact(pieces_of)).alias("x")).select(*document, "x.*")
+    passage = F.col("p") - F.dense_rank().over(Window.partitionBy(*document).orderBy("p"))
     return (
-        later.select("key", "text_hash", F.explode(F.array_compact(lines_of)).alias("i"))
-        .groupBy("key", "text_hash")
-        .agg(F.collect_set("i").alias("gone"))
+        found.withColumn("passage", passage)
+        .groupBy(*document, "passage")
+        .agg(F.collect_set(F.struct("i", "n")).alias("found"))
+        .where(f"aggregate(found, 0L, (a, x) -> a + x.n) >= {PASSAGE_WORDS}")
+        .groupBy(*document)
+        .agg(F.flatten(F.collect_list("found.i")).alias("gone"))
     )
 
 
 def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with every later occurrence of a repeated three-line window cut from the text.
+    """``docs`` with every later occurrence of a repeated passage cut from the text.
 
-    Same rows and columns, whatever else they are called. Lines compare
-    without the spaces around them; blank lines are never counted and stay.
-    Null texts, empty texts and texts of fewer than three lines are unchanged.
+    Same rows and columns, whatever else they are called. Lines and parts of
+    long lines compare without the spaces around them; blank lines are never
+    counted and stay. What is left of a line stays on a line of its own. Null
+    texts, empty texts and texts of fewer than three pieces are unchanged.
     Of rows with the same id and text one keeps its text and the others,
-    if they have three lines or more, are left with what is blank.
+    if they have three pieces or more, are left with what is blank.
     """
     gone = repeated_windows(docs, id_col, text_col)
     whole = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("key"), F.xxhash64(text_col).alias("text_hash"))
@@ -66,10 +95,15 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
         "left",
     )
     text = F.col("row").getField(text_col)
-    lines = F.split(text, "\n")
-    rest = F.expr("transform(array_except(sequence(0, size(parts) - 1), gone), i -> parts[i])")
-    cleaned = joined.withColumn("parts", F.when(F.col("gone").isNotNull(), lines)).withColumn(
-        "text", F.when(F.col("gone").isNull(), text).otherwise(F.array_join(rest, "\n"))
+    rest = F.expr(
+        """array_join(transform(
+            array(transform(array_except(sequence(0, size(parts) - 1), gone), i -> parts[i])),
+            kept -> transform(kept, (x, k) -> if(k > 0 AND kept[greatest(k - 1, 0)].line != x.line, '\n', '') || x.t))[0], '')"""
+    )
+    cleaned = (
+        joined.withColumn("whole_text", text)
+        .withColumn("parts", F.when(F.col("gone").isNotNull(), F.expr(pieces("whole_text"))))
+        .withColumn("text", F.when(F.col("gone").isNull(), F.col("whole_text")).otherwise(rest))
     )
     return cleaned.select(
         *((F.col("text") if c == text_col else F.col("row").getField(c)).alias(c) for c in docs.columns)

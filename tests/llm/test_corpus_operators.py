@@ -85,6 +85,15 @@ def test_line_dedup_keeps_first_occurrences(spark):
     assert got == dict(rows) | {2: "other\n\nlast", 5: "a\na\na"}
 
 
+def test_line_dedup_finds_passages_inside_lines(spark):
+    rng = random.Random(4)
+    passage, phrase = (". ".join(prose(rng, 8) for _ in range(n)) for n in (8, 3))
+    rows = [(1, f"{passage}. {phrase}."), (2, f"Own start, {passage}. Own end.\nnext"), (3, f"{prose(rng, 12)}, {phrase}. {prose(rng, 12)}.")]
+    docs = spark.createDataFrame([(i, t, "s", "k", "h") for i, t in rows], SCHEMA)
+    got = {r.doc_id: r.text for r in line_dedup.remove_repeated_passages(docs).collect()}
+    assert got == dict(rows) | {2: "Own start, Own end.\nnext"}
+
+
 def test_mix_keeps_every_row_and_stays_within_a_block(spark):
     rows = [(i, "", "abc"[min(i % 8, 2)], "k", "h") for i in range(1600)]
     docs = spark.createDataFrame(rows, SCHEMA)
