@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlake.llm import line_dedup, mixing, near_duplicates, neighbours, packing, pii, token_counts, toxicity
+from fleetlake.llm import line_dedup, mixing, near_duplicates, neighbours, packing, pii, suffix_levels, token_counts, toxicity
 from fleetlake.llm.tokenization import tokenizer_file
 from fleetlake.sources.tables import read_table
 
@@ -70,3 +70,16 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     kinds = F.transform("base", lambda s: s["kind"])
     counts = [(F.size("base") - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{k}") for k in pii.KINDS]
     return found.select("doc_id", *counts, F.sha2(joined("base").cast("binary"), 256).alias("base_sha256"), joined("spans").alias("spans"))
+
+
+def unrepeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the long strings that earlier documents hold."""
+    docs = read_table(spark, data_dir, "documents")
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, r: total + r["end"] - r["start"])
+    return suffix_levels.remove_repeated_strings(docs).select(
+        F.col("id").alias("doc_id"),
+        (F.octet_length("kept") + removed).alias("n_bytes"),
+        removed.alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
