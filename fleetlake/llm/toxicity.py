@@ -165,7 +165,7 @@ def fit_toxicity(
 ) -> DistanceModel:
     """Train on a bounded sample: ``rows_per_class`` toxic and twice as many ordinary documents.
 
-    The sample is chosen by a hash of the id, so it is the same in every run.
+    The sample is chosen by a hash of the id, so it is the same in every run; one task fits the model.
     Labels other than 0 and 1, null ids and null labels are left out. With one
     class only, every document gets the same score.
     """
@@ -182,8 +182,14 @@ def fit_toxicity(
         for f in frames:
             yield pd.DataFrame({"key": f["key"].astype(str), "words": [" ".join(words(t)) for t in f["text"]], "label": f["label"]})
 
-    rows = sample.mapInPandas(to_words, "key string, words string, label int").collect()
-    return train([(r["words"], r["label"]) for r in sorted(rows)])
+    def fit(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rows = sorted(row for f in frames for row in zip(f["key"], f["words"], f["label"]))
+        model = train([(text, label) for _, text, label in rows])
+        yield pd.DataFrame({"ordinary": [model.ordinary], "toxic": [model.toxic], "weights": [list(model.weights)]})
+
+    rows = sample.mapInPandas(to_words, "key string, words string, label int").repartition(1)
+    model = rows.mapInPandas(fit, "ordinary binary, toxic binary, weights array<double>").first()
+    return DistanceModel(bytes(model.ordinary), bytes(model.toxic), tuple(model.weights)) if model else train([])
 
 
 def toxicity_score(text: F.Column, model: DistanceModel) -> F.Column:
