@@ -26,8 +26,8 @@ def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, each repeated passage left only where it comes first."""
-    return line_dedup.remove_repeated_passages(docs)
+    """Each repeated passage left only where it comes first; documents that consist of nothing else go."""
+    return line_dedup.remove_repeated_passages(docs, drop_emptied=True)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
