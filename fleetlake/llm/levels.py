@@ -24,6 +24,12 @@ BATCH_BYTES = 16 << 20
 PACKED = "range long, batch long, entries binary"
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The different values, sorted."""
+    values = np.sort(values)
+    return values[np.r_[True, values[1:] != values[:-1]]] if len(values) else values
+
+
 def contains(level: np.ndarray, values: np.ndarray) -> np.ndarray:
     """Which ``values`` a sorted array holds."""
     if not len(level):

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fleetlake.llm.levels import BATCH_BYTES, PACKED, contains, flags, in_batches, in_ranges, judge, scan_levels
+from fleetlake.llm.levels import BATCH_BYTES, PACKED, contains, distinct, flags, in_batches, in_ranges, judge, scan_levels
 
 WINDOW = 3
 LONG_LINE = 80
@@ -133,12 +133,12 @@ def remove_repeated_passages(
 
     def send(table: pa.Table) -> pa.Table:
         windows, _ = window_hashes(table["text"].to_pylist())
-        return in_ranges(table["batch"][0].as_py(), np.unique(windows), 64, ranges)
+        return in_ranges(table["batch"][0].as_py(), distinct(windows), 64, ranges)
 
     def clean(table: pa.Table, back: pa.Table) -> pa.Table:
         before = table["text"].to_pylist()
         windows, counts = window_hashes(before)
-        sent = np.unique(windows)
+        sent = distinct(windows)
         earlier = contains(sent[flags(back, 1)], windows) if len(sent) else np.zeros(0, bool)
         after = cleaned_texts(table["id"].to_pylist(), before, earlier, windows, counts)
         result = pa.table({"text": pa.array(after, pa.string()), "row": table["row"]})

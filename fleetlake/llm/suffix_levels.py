@@ -24,7 +24,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from fleetlake.llm.levels import BATCH_BYTES, PACKED, contains, flags, in_batches, in_ranges, judge, scan_levels
+from fleetlake.llm.levels import BATCH_BYTES, PACKED, contains, distinct, flags, in_batches, in_ranges, judge, scan_levels
 
 LENGTH = 50
 GRAM = 32
@@ -58,17 +58,23 @@ class Batch:
         self.rank = np.array([rank[k] for k in keys], np.int64)
         self.ids = ids
 
-    def windows(self) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
-        """Stretches of window starts: the first, the windows' samples and fingerprints, and which lie in one text."""
-        total = len(self.bytes) - LENGTH + 1
+        self.sampled: tuple[np.ndarray, np.ndarray, np.ndarray] | None = None
+
+    def runs(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Runs of windows with the same sample: their samples, first windows and lengths. No window crosses texts."""
+        if self.sampled is None:
+            found = [(np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)), *self._runs()]
+            self.sampled = tuple(np.concatenate(column) for column in zip(*found))
+        return self.sampled
+
+    def _runs(self) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        total, step = len(self.bytes) - LENGTH + 1, LENGTH - GRAM
         for low in range(0, total, SEGMENT):
             n = min(SEGMENT, total - low)
-            step = LENGTH - GRAM
             eight = np.ndarray((n + LENGTH - 8,), "<u8", self.bytes[low : low + n + LENGTH - 1], strides=(1,))
-            grams = _mix(eight, _ODD[1])
+            least = _mix(eight, _ODD[1])
             for size in (8, 16):
-                grams = _mix(grams[:-size], grams[size:])
-            least = grams
+                least = _mix(least[:-size], least[size:])
             for size in (1, 2, 4, 8):
                 least = np.minimum(least[:-size], least[size:])
             least = np.minimum(least[:n], least[step - 15 : step - 15 + n]) >> np.uint64(16)
@@ -76,26 +82,32 @@ class Batch:
             first, last = np.searchsorted(self.ends, (low, low + n + LENGTH), "left")
             for end in self.ends[first:last]:
                 inside[max(0, end - LENGTH + 1 - low) : max(0, end - low)] = False
-            yield low, least, _mix(grams[:n], grams[step : step + n]), inside
+            opens = np.flatnonzero(np.r_[True, (least[1:] != least[:-1]) | (inside[1:] != inside[:-1])])
+            lengths = np.diff(np.r_[opens, n])
+            kept = inside[opens]
+            yield least[opens[kept]], opens[kept] + low, lengths[kept]
 
     def samples(self) -> tuple[np.ndarray, np.ndarray]:
         """Sorted distinct samples, and which of them occur at several places."""
-        found = [np.zeros(0, np.uint64)]
-        for _, sample, _, inside in self.windows():
-            sample = sample[inside]
-            found.append(sample[np.r_[True, sample[1:] != sample[:-1]]] if len(sample) else sample)
-        values, counts = np.unique(np.concatenate(found), return_counts=True)
-        return values, counts > 1
-
-    def suffixes(self, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        every = np.sort(self.runs()[0])
+        values = distinct(every)
+        return values, contains(every[1:][every[1:] == every[:-1]], values)
+
+    def windows(self, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Starts and fingerprints of the windows whose sample is in ``chosen`` (sorted)."""
-        starts, prints = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
-        for low, sample, prints_here, inside in self.windows():
-            runs = np.flatnonzero(np.r_[True, sample[1:] != sample[:-1]])
-            wanted = np.repeat(contains(chosen, sample[runs]), np.diff(np.r_[runs, len(sample)])) & inside
-            starts.append(np.flatnonzero(wanted) + low)
-            prints.append(prints_here[wanted])
-        return np.concatenate(starts), np.concatenate(prints)
+        samples, firsts, lengths = self.runs()
+        wanted = contains(chosen, samples)
+        firsts, lengths = firsts[wanted], lengths[wanted]
+        starts = np.repeat(firsts - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
+        prints = np.empty(len(starts), np.uint64)
+        eight = np.ndarray((max(0, len(self.bytes) - 7),), "<u8", self.bytes, strides=(1,)) if len(starts) else prints
+        for low in range(0, len(starts), SEGMENT):
+            at = starts[low : low + SEGMENT]
+            value = eight[at]
+            for offset in (*range(8, LENGTH - 8, 8), LENGTH - 8):
+                value = _mix(value, eight[at + offset])
+            prints[low : low + SEGMENT] = value
+        return starts, prints
 
 
 def found_elsewhere(arrays: list[np.ndarray]) -> list[np.ndarray]:
@@ -106,7 +118,7 @@ def found_elsewhere(arrays: list[np.ndarray]) -> list[np.ndarray]:
 
 
 def remove_repeated_strings(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", batch_bytes: int = BATCH_BYTES
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", batch_bytes: int = BATCH_BYTES // 2
 ) -> DataFrame:
     """Every text without the bytes of strings that a document with a smaller id holds too.
 
@@ -126,16 +138,15 @@ def remove_repeated_strings(
         if not len(table) or not len(back):
             return in_ranges(0, np.zeros(0, np.uint64), 64, ranges)
         batch = Batch(table)
-        _, prints = batch.suffixes(batch.samples()[0][flags(back, 1)])
-        return in_ranges(table["batch"][0].as_py(), np.unique(prints), 64, ranges)
+        _, prints = batch.windows(batch.samples()[0][flags(back, 1)])
+        return in_ranges(table["batch"][0].as_py(), distinct(prints), 64, ranges)
 
     def cut(table: pa.Table, back: pa.Table) -> pa.Table:
         batch = Batch(table)
         samples, local = batch.samples()
         shared = flags(back, 1) if len(samples) else np.zeros(0, bool)
-        starts, prints = batch.suffixes(samples[shared | local])
-        _, sent = batch.suffixes(samples[shared])
-        sent = np.unique(sent)
+        sent = distinct(batch.windows(samples[shared])[1])
+        starts, prints = batch.windows(samples[shared | local])
         earlier = contains(sent[flags(back, 2)], prints) if len(sent) else np.zeros(len(prints), bool)
         return cut_out(batch, starts[earlier | _after_first(batch, starts, prints)])
 
