@@ -132,7 +132,7 @@ FROM fact GROUP BY deviceId
 SPEED_BY_WEATHER_CONDITION_SQL = _FACT_CTE + """
 SELECT lower(regexp_replace(weatherCondition, '^\\s+|\\s+$', '', 'g')) AS condition,
        count(*) AS fact_rows, avg(vehicle_speed) AS avg_speed,
-       avg(CASE WHEN weatherCondition IS NOT NULL THEN temperature END) AS avg_temperature,
+       avg(temperature) AS avg_temperature,
        count(DISTINCT deviceId) AS devices
 FROM fact GROUP BY 1
 """

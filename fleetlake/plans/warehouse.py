@@ -3,17 +3,20 @@
 Raw tables (bronze) hold everything landed per feed with the declared
 warehouse schema. Staging views (silver) are SQL views over them, so they
 always read the current raw rows. The ``fact_trip`` mart (gold) is rebuilt
-from the views. A refresh writes every new raw version first and only then
-points the tables at them, so a failed refresh replaces nothing.
+from the views.
 
 Tables are external Parquet tables under ``root``; each replace writes a new
-version folder and moves the table's location to it, a metadata-only swap.
-Earlier version folders are kept for the operator's retention job.
+folder and moves the table's location to it, a metadata-only swap. A refresh
+publishes all tables together as one numbered version: everything is written
+first, then the tables move, and last one small file under ``root/_versions`` makes
+the version current. :meth:`Warehouse.snapshot` reads the tables of one version, so a
+reader never sees a mix, and :meth:`Warehouse.restore` sets an earlier version back.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import json
 import uuid
 from dataclasses import dataclass
 
@@ -26,6 +29,7 @@ from fleetlake.operators.fact import join_staged
 from fleetlake.operators.staging import stg_gps, stg_vehicle, stg_weather
 from fleetlake.schemas import FACT_TRIP_SCHEMA, FEEDS, feed_schema, raw_schema
 from fleetlake.session import dynamic_partition_overwrite
+from fleetlake.sources import files
 from fleetlake.sources.landing import lake_scan, read_landing
 
 _EPOCH = dt.date(1970, 1, 1)
@@ -93,6 +97,14 @@ def _ddl(schema: T.StructType) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString().upper()}" for f in schema.fields)
 
 
+@dataclass(frozen=True)
+class Versions:
+    """Stored versions (number -> table -> folder) and the current one; None before the first refresh."""
+
+    current: int | None
+    stored: dict[int, dict[str, str]]
+
+
 @dataclass
 class Warehouse:
     """Raw tables, views and marts of one database, stored under ``root``."""
@@ -105,7 +117,7 @@ class Warehouse:
         return f"{self.database}.{table}"
 
     def _new_location(self, table: str) -> str:
-        return f"{self.root.rstrip('/')}/{table}/v-{uuid.uuid4().hex[:12]}"
+        return files.note_made(f"{self.root.rstrip('/')}/{table}/v-{uuid.uuid4().hex[:12]}")
 
     def read(self, table_or_view: str) -> DataFrame:
         """A raw table, staging view or mart of this warehouse, by name."""
@@ -218,11 +230,11 @@ class Warehouse:
         self._point(MART, location)
         return self.spark.table(self.name(MART))
 
-    def refresh(self, landing_folders: list[str] | dict[str, str], copy: bool = True) -> DataFrame:
+    def refresh(self, landing_folders: list[str] | dict[str, str], copy: bool = True, keep: int = 3) -> DataFrame:
         """Rebuild raw tables, views and the mart from everything landed, all or none.
 
-        The mart is built from the new raw data before any table changes, so a
-        step that fails leaves tables, views and mart as they were.
+        The result is published as one version (:meth:`publish`): a step that fails
+        leaves tables, views and mart as they were and removes what it wrote.
 
         ``landing_folders`` is a list of folders named after their feeds, or
         a mapping from feed to folder. Safe to repeat: a run without new
@@ -235,33 +247,124 @@ class Warehouse:
         else:
             frames = lake_scan(self.spark, landing_folders)
             folders = dict(zip(frames, landing_folders))
-        if copy:
-            folders = {feed: self._stage(feed, frame, raw_schema(feed)) for feed, frame in frames.items()}
-        current = {f: self.read(f) for f in FEEDS if f not in folders and self.spark.catalog.tableExists(self.name(f))}
-        empty = {f: self.spark.createDataFrame([], raw_schema(f)) for f in FEEDS}
-        new = {f: self.spark.read.schema(raw_schema(f)).option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet").parquet(p) for f, p in folders.items()}
-        raw = empty | current | new
-        fact = join_staged(stg_vehicle(raw["vehicle_data"]), stg_gps(raw["gps_data"]), stg_weather(raw["weather_data"]))
-        mart = self._stage(MART, fact, FACT_TRIP_SCHEMA)
-        self._point_all({**folders, MART: mart})
-        self.publish_staging_views()
+        written: list[str] = []
+        try:
+            if copy:
+                folders = {}
+                for feed, frame in frames.items():
+                    folders[feed] = self._stage(feed, frame, raw_schema(feed))
+                    written.append(folders[feed])
+            current = {f: self.read(f) for f in FEEDS if f not in folders and self.spark.catalog.tableExists(self.name(f))}
+            empty = {f: self.spark.createDataFrame([], raw_schema(f)) for f in FEEDS}
+            raw = empty | current | {f: self._read_folder(f, folder) for f, folder in folders.items()}
+            fact = join_staged(stg_vehicle(raw["vehicle_data"]), stg_gps(raw["gps_data"]), stg_weather(raw["weather_data"]))
+            mart = self._stage(MART, fact, FACT_TRIP_SCHEMA)
+            written.append(mart)
+            self.publish({**folders, MART: mart}, keep)
+        except BaseException:
+            for folder in written:
+                files.remove(self.spark, folder)
+            raise
         return self.read(MART)
 
-    def _point_all(self, locations: dict[str, str]) -> None:
-        """Move tables to new locations, all or none: a failure moves back those already moved."""
-        before: dict[str, str] = {}
-        for table in locations:
-            self.create_table(table, FACT_TRIP_SCHEMA if table == MART else raw_schema(table))
-            details = self.spark.sql(f"DESCRIBE FORMATTED {self.name(table)}").where("col_name = 'Location'")
-            before[table] = details.first()["data_type"]
-        moved = []
+    def _read_folder(self, table: str, folder: str) -> DataFrame:
+        schema = FACT_TRIP_SCHEMA if table == MART else raw_schema(table)
+        reader = self.spark.read.schema(schema).option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet")
+        return reader.parquet(folder)
+
+    def versions(self) -> Versions:
+        """The versions that are stored, and which one is current."""
+        log = f"{self.root.rstrip('/')}/_versions"
+        entries = [name for name in files.list_files(self.spark, log) if name.endswith(".json")]
+        if not entries:
+            return Versions(None, {})
+        entry = json.loads(files.read_text(self.spark, f"{log}/{entries[-1]}"))
+        return Versions(entry["current"], {int(n): tables for n, tables in entry["stored"].items()})
+
+    def _write_versions(self, versions: Versions) -> None:
+        """Add an entry to the log: the last one counts. Two writers at once cannot both add it."""
+        log = f"{self.root.rstrip('/')}/_versions"
+        entries = [name for name in files.list_files(self.spark, log) if name.endswith(".json")]
+        number = int(entries[-1].removesuffix(".json")) + 1 if entries else 1
+        files.write_text(self.spark, f"{log}/{number:012}.json", json.dumps({"current": versions.current, "stored": versions.stored}))
+
+    def publish(self, folders: dict[str, str], keep: int = 3) -> int:
+        """Make new folders of tables current, together, as the next version; returns its number.
+
+        Tables not in ``folders`` stay as the current version has them. Only the
+        newest ``keep`` versions stay stored, and the current one. Folders of older ones are
+        removed if this run wrote them; :meth:`unused_folders` lists the others.
+        """
+        known = self.versions()
+        number = max(known.stored, default=0) + 1
+        tables = known.stored.get(known.current, {}) | folders
+        stored = known.stored | {number: tables}
+        stored = {n: t for n, t in stored.items() if n > number - keep or n == number}
+        self._switch(tables, Versions(number, stored))
+        used = {folder for tables in stored.values() for folder in tables.values()}
+        for folder in {folder for tables in known.stored.values() for folder in tables.values()} - used:
+            if self._in_warehouse(folder):
+                files.remove(self.spark, folder)
+        return number
+
+    def restore(self, version: int) -> None:
+        """Set all tables back to a stored version, which becomes the current one."""
+        known = self.versions()
+        if version not in known.stored:
+            raise ValueError(f"version {version} is not stored; stored are {sorted(known.stored)}")
+        self._switch(known.stored[version], Versions(version, known.stored))
+
+    def snapshot(self, version: int | None = None) -> dict[str, DataFrame]:
+        """Raw tables, staging frames and mart of one version (the current one by default), by name."""
+        known = self.versions()
+        tables = {t: self._read_folder(t, folder) for t, folder in known.stored[version or known.current].items()}
+        cleaned = {"vehicle_data": stg_vehicle, "gps_data": stg_gps, "weather_data": stg_weather}
+        return tables | {STAGING_VIEWS[feed][0]: clean(tables[feed]) for feed, clean in cleaned.items() if feed in tables}
+
+    def version_sizes(self) -> DataFrame:
+        """Rows of every table in every stored version: ``version``, ``table_name``, ``row_count``, ``is_current``."""
+        known = self.versions()
+        sizes = None
+        for number, tables in sorted(known.stored.items()):
+            for table, folder in tables.items():
+                counted = self._read_folder(table, folder).agg(F.count(F.lit(1)).alias("row_count"))
+                named = counted.select(
+                    F.lit(number).cast("long").alias("version"), F.lit(table).alias("table_name"), "row_count", F.lit(number == known.current).alias("is_current")
+                )
+                sizes = named if sizes is None else sizes.unionAll(named)
+        return sizes
+
+    def _in_warehouse(self, folder: str) -> bool:
+        return files.plain(folder).startswith(files.plain(self.root) + "/")
+
+    def unused_folders(self) -> list[str]:
+        """Folders of tables that no stored version and no table uses, for a retention job to remove."""
+        root = self.root.rstrip("/")
+        used = {files.plain(folder) for tables in self.versions().stored.values() for folder in tables.values()}
+        used |= {files.plain(self._location(t)) for t in (*FEEDS, MART) if self.spark.catalog.tableExists(self.name(t))}
+        written = [f"{root}/{t}/{name}" for t in (*FEEDS, MART) for name in files.list_files(self.spark, f"{root}/{t}")]
+        return [folder for folder in written if files.plain(folder) not in used]
+
+    def _location(self, table: str) -> str:
+        details = self.spark.sql(f"DESCRIBE FORMATTED {self.name(table)}").where("col_name = 'Location'")
+        return details.first()["data_type"]
+
+    def _switch(self, folders: dict[str, str], versions: Versions) -> None:
+        """Move tables to ``folders``, publish the views and log ``versions``; all or none."""
+        exists = {t: self.spark.catalog.tableExists(self.name(t)) for t in folders}
+        before = {t: self._location(t) for t in folders if exists[t]}
         try:
-            for table, location in locations.items():
-                moved.append(table)
-                self._point(table, location)
+            for table, folder in folders.items():
+                self.create_table(table, FACT_TRIP_SCHEMA if table == MART else raw_schema(table), location=folder)
+                self._point(table, folder)
+            self.publish_staging_views()
+            self._write_versions(versions)
         except BaseException:
-            for table in moved:
-                self._point(table, before[table])
+            for table in folders:
+                if exists[table]:
+                    self._point(table, before[table])
+                else:
+                    self.spark.sql(f"DROP TABLE IF EXISTS {self.name(table)}")
             raise
 
     def _fact_by_day(self) -> DataFrame:

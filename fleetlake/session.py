@@ -14,6 +14,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetlake.sources.files import note_made
+
 #: Settings fleetlake is tuned for; a cluster sets its own partition counts.
 #: Joins are never broadcast on the planner's estimate from file sizes;
 #: AQE broadcasts a side only after its shuffle output has been measured
@@ -75,7 +77,7 @@ def shared_dir(spark: SparkSession) -> str:
 
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, never-used folder path under :func:`shared_dir` for one run."""
-    return f"{shared_dir(spark)}/fleetlake/{purpose}-{uuid.uuid4().hex[:12]}"
+    return note_made(f"{shared_dir(spark)}/fleetlake/{purpose}-{uuid.uuid4().hex[:12]}")
 
 
 def materialize(df: DataFrame) -> DataFrame:

@@ -43,6 +43,6 @@ def test_location_followed_by_text_is_no_location(spark):
 
 def test_report_edge_cases(spark):
     fact = spark.createDataFrame([(None, 50.0, 12.0, "a")], "weatherCondition string, vehicle_speed double, temperature double, deviceId string")
-    assert speed_by_weather_condition(fact).first()["avg_temperature"] is None
+    assert speed_by_weather_condition(fact).first()["avg_temperature"] == 12.0
     seen = spark.createDataFrame([("", dt.datetime(2024, 1, 1)), ("a", dt.datetime(2024, 1, 1))], "deviceId string, timestamp timestamp")
     assert approx_distinct_devices_daily(seen).first()["devices_approx"] == 2
