@@ -45,7 +45,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
             [
                 "track_positions", "arrival_flag", "trip_until_arrival", "first_arrival", "trip_distance",
                 "route_progress", "track_vs_gps_drift", "trip_segments", "trip_summary",
-                "device_daily_distance", "feed_gap_runs",
+                "device_daily_distance", "feed_gap_runs", "trip_weather_exposure", "site_visits", "shared_device_tracks",
             ],
         ),
         (weather_jobs, ["weather_flatten", "latest_weather_per_cell", "weather_lookup", "fact_trip_weather_backfill"]),

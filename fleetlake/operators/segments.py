@@ -1,9 +1,8 @@
 """Driving segments: a device's readings split wherever it goes silent.
 
 A reading opens a new segment when it comes more than ``gap`` after the
-device's previous reading; equal timestamps share a segment. Previous
-timestamps and the running segment number come from the bucketed
-:func:`~fleetlake.operators.ordered.ordered_scan`, so a device that sends a
+device's previous reading; equal timestamps share a segment. Segments are
+numbered per time bucket (:mod:`fleetlake.operators.runs`), so a device that sends a
 third of all readings is still spread over many tasks.
 """
 
@@ -13,11 +12,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlake.functions.geo import haversine_km, usable_fix
-from fleetlake.functions.timeparts import MICROS_PER_SECOND, seconds_between, utc_date
+from fleetlake.functions.timeparts import seconds_between, utc_date
 from fleetlake.operators.asof import asof_join
 from fleetlake.operators.ordered import DEFAULT_BUCKET_SECONDS, bucket_column, ordered_scan
-from fleetlake.operators.profiles import with_coordinates
-from fleetlake.operators.staging import is_moving
+from fleetlake.operators.profiles import normalised_condition, with_coordinates
+from fleetlake.operators.runs import number_runs, within_gap
+from fleetlake.operators.staging import is_moving, stg_weather
 from fleetlake.session import materialize
 
 DEFAULT_GAP_SECONDS = 300
@@ -30,33 +30,9 @@ def label_segments(
 ) -> DataFrame:
     """Vehicle readings with a non-null device and time, each with ``segment_no``."""
     rows = vehicle.where(F.col("deviceId").isNotNull() & F.col("timestamp").isNotNull())
-    with_prev = ordered_scan(
-        rows,
-        by=["deviceId"],
-        order=[F.col("timestamp")],
-        time_col="timestamp",
-        previous={"prev_ts": F.col("timestamp")},
-        bucket_seconds=bucket_seconds,
-        keep_bucket=True,
-    )
-    gap_micros = int(gap_seconds * MICROS_PER_SECOND)
-    starts = with_prev.withColumn(
-        "_opens",
-        F.when(
-            F.col("prev_ts").isNull()
-            | ((F.unix_micros("timestamp") - F.unix_micros("prev_ts")) > F.lit(gap_micros)),
-            F.lit(1),
-        ).otherwise(F.lit(0)),
-    ).drop("prev_ts")
-    numbered = ordered_scan(
-        starts,
-        by=["deviceId"],
-        order=[F.col("timestamp"), -F.col("_opens")],
-        time_col="timestamp",
-        running_sums={"segment_no": F.col("_opens").cast("bigint")},
-        bucket_seconds=bucket_seconds,
+    return number_runs(
+        rows, ["deviceId"], "timestamp", within_gap("timestamp", gap_seconds), bucket_seconds=bucket_seconds, run="segment_no"
     )
-    return numbered.drop("_opens", bucket_column(bucket_seconds))
 
 
 def trip_segments(
@@ -162,6 +138,40 @@ def trip_summary(
     )
 
 
+def trip_weather_exposure(
+    vehicle: DataFrame,
+    weather: DataFrame,
+    gap_seconds: float = DEFAULT_GAP_SECONDS,
+    bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
+) -> DataFrame:
+    """Minutes driven in each weather condition, per driving segment.
+
+    Every instant at which a device reports a moving reading lasts until the segment's next reading,
+    moving or not; the last one lasts no time. Its condition is that of the device's weather at the same
+    instant (the smallest, if several; null without any). Result: ``deviceId``, ``segment_no``, ``condition``, ``minutes``.
+    """
+    at = ["deviceId", "timestamp"]
+    ticks = vehicle.dropna(subset=at).groupBy(*at).agg(F.coalesce(F.max(is_moving(F.col("speed"))), F.lit(False)).alias("moving"))
+    skies = stg_weather(weather).groupBy(*at).agg(F.min(normalised_condition(F.col("weatherCondition"))).alias("condition"))
+    goes_on = within_gap("timestamp", gap_seconds)
+    scanned = number_runs(
+        ticks.join(skies, at, "left"),
+        ["deviceId"],
+        "timestamp",
+        goes_on,
+        columns=["moving", "condition"],
+        previous="last",
+        bucket_seconds=bucket_seconds,
+        run="segment_no",
+    )
+    last, row = F.col("last"), F.struct("timestamp")
+    since = F.unix_micros("timestamp") - F.unix_micros(last["timestamp"])
+    own = F.when(F.col("moving"), F.struct("condition", F.lit(0).cast("long").alias("micros")))
+    before = F.when(last["moving"] & goes_on(last, row), F.struct(last["condition"].alias("condition"), since.alias("micros")))
+    spent = scanned.select("deviceId", "segment_no", F.explode(F.array_compact(F.array(own, before))).alias("s"))
+    return spent.groupBy("deviceId", "segment_no", "s.condition").agg((F.sum("s.micros") / 60e6).alias("minutes"))
+
+
 def device_daily_distance(gps: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """Per device and UTC day: usable fixes and km between consecutive fixes.
 

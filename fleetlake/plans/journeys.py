@@ -8,7 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetlake.operators import fact, segments, tracks
+from fleetlake.operators import fact, places, segments, tracks
+from fleetlake.plans.marts import FACT_TRIP_SQL
 from fleetlake.sources.tables import read_feeds, read_table
 
 _HAV = (
@@ -151,6 +152,40 @@ FROM labelled GROUP BY deviceId, segment_no
 """
 )
 
+TRIP_WEATHER_EXPOSURE_SQL = (
+    "WITH " + _SEGMENTED + ", fact AS (" + FACT_TRIP_SQL + r"""),
+instants AS (
+  SELECT deviceId, trip_timestamp AS timestamp,
+         min(lower(regexp_replace(weatherCondition, '^\s+|\s+$', '', 'g'))) AS condition
+  FROM fact WHERE deviceId IS NOT NULL AND trip_timestamp IS NOT NULL GROUP BY ALL),
+ticks AS (
+  SELECT *, lead(timestamp) OVER (PARTITION BY deviceId, segment_no ORDER BY timestamp) AS next
+  FROM (SELECT DISTINCT deviceId, segment_no, timestamp FROM labelled))
+SELECT deviceId, segment_no, condition, sum(coalesce(epoch_us(next) - epoch_us(timestamp), 0)) / 60e6 AS minutes
+FROM ticks JOIN instants USING (deviceId, timestamp) GROUP BY ALL
+"""
+)
+
+SITE_VISITS_SQL = (
+    "WITH fixes AS (SELECT deviceId, timestamp, " + _LAT + " AS lat, " + _LON + """ AS lon FROM gps_data),
+sites AS (
+  SELECT DISTINCT dest_lat AS site_lat, dest_lon AS site_lon FROM routes
+  WHERE dest_lat IS NOT NULL AND dest_lon IS NOT NULL),
+there AS (
+  SELECT site_lat, site_lon, deviceId, timestamp FROM fixes, sites
+  WHERE deviceId IS NOT NULL AND timestamp IS NOT NULL AND NOT (lat = 0 AND lon = 0)
+    AND """ + haversine_sql("site_lat", "site_lon", "lat", "lon") + """ <= 2.0),
+opened AS (
+  SELECT *, CASE WHEN epoch_us(timestamp) - epoch_us(lag(timestamp) OVER w) <= 300000000 THEN 0 ELSE 1 END AS opens
+  FROM there WINDOW w AS (PARTITION BY site_lat, site_lon, deviceId ORDER BY timestamp)),
+numbered AS (
+  SELECT *, sum(opens) OVER (PARTITION BY site_lat, site_lon, deviceId ORDER BY timestamp, opens DESC ROWS UNBOUNDED PRECEDING) AS visit
+  FROM opened)
+SELECT site_lat, site_lon, deviceId, min(timestamp) AS enter_ts, max(timestamp) AS leave_ts, count(*) AS fixes
+FROM numbered GROUP BY site_lat, site_lon, deviceId, visit
+"""
+)
+
 TRIP_SUMMARY_SQL = (
     "WITH " + _SEGMENTED + """,
 segs AS (
@@ -290,3 +325,19 @@ FROM t LEFT JOIN gr ON t.deviceId = gr.deviceId LEFT JOIN wr ON t.deviceId = wr.
 def feed_gap_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per device, readings without GPS or weather and the longest run of each."""
     return segments.feed_gap_runs(fact.fact_trip(*read_feeds(spark, data_dir)))
+
+
+def trip_weather_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Minutes of each driving segment in each weather condition, to relate wear and delays to the weather."""
+    vehicle, _, weather = read_feeds(spark, data_dir)
+    return segments.trip_weather_exposure(vehicle, weather)
+
+
+def site_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each vehicle was within 2 km of each planned destination, for dwell times and site traffic."""
+    return places.site_visits(read_table(spark, data_dir, "gps_data"), read_table(spark, data_dir, "routes"))
+
+
+def shared_device_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tracks of single vehicles among the GPS fixes of each device id, several of which are shared."""
+    return places.shared_device_tracks(read_table(spark, data_dir, "gps_data"))
