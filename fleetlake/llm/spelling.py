@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlake.session import materialize
+from fleetlake.session import materialize, new_work_dir
 
 WORD = "[A-Za-zÀ-ÿ]+"
 CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -42,28 +42,38 @@ def node(depth: str) -> str:
     return f"xxhash64(back, substring(s, 1, {depth}))"
 
 
-def trie(ways: DataFrame) -> DataFrame:
-    """One row per node below the middle of some word: ``node``, ``ends`` and ``children``.
+def trie(steps: DataFrame) -> DataFrame:
+    """One row per node that several words run through: ``node``, ``ends`` and ``children``.
 
     ``ends`` is the word that ends at the node. A child has the letters to the next fork or end of
     a word (``label``), the node there (``to``, null if nothing follows) and the word that ends there
     (``ends``). No node has more children than there are letters.
     """
-    steps = ways.select("back", "s", "size", F.explode(F.expr("sequence(half, size)")).alias("depth"))
-    steps = steps.select("back", "s", "depth", F.expr(node("depth")).alias("node"), F.expr("substring(s, depth + 1, 1)").alias("c"))
-    edges = steps.groupBy("node", "c", "back", "depth").agg(F.min("s").alias("s"), F.max("s").alias("most"))
+    edges = steps.groupBy("node", F.expr("substring(s, at + 1, 1)").alias("c")).agg(
+        F.min("s").alias("s"), F.max("s").alias("most"), F.first("back").alias("back"), F.first("at").alias("at")
+    )
     # What the first and the last of sorted words share, all of them share.
-    fork = "get(filter(sequence(depth + 1, length(s)), i -> substring(s, i, 1) != substring(most, i, 1)), 0) - 1"
+    fork = "get(filter(sequence(at + 1, length(s)), i -> substring(s, i, 1) != substring(most, i, 1)), 0) - 1"
     edges = edges.withColumn("fork", F.expr(f"if(c = '' OR s = most, length(s), coalesce({fork}, length(s)))"))
-    child = f"""if(c != '', struct(substring(s, depth + 1, fork - depth) AS label,
+    child = f"""if(c != '', struct(substring(s, at + 1, fork - at) AS label,
         if(s = most, NULL, {node("fork")}) AS to, if(fork = length(s), s, NULL) AS ends), NULL)"""
-    return edges.groupBy("node").agg(F.max(F.expr("if(c = '', s, NULL)")).alias("ends"), F.collect_list(F.expr(child)).alias("children"))
+    nodes = edges.groupBy("node").agg(F.max(F.expr("if(c = '', s, NULL)")).alias("ends"), F.collect_list(F.expr(child)).alias("children"))
+    return nodes.where("size(children) > 1 OR ends IS NOT NULL OR children[0].to IS NOT NULL")
+
+
+def stored(rows: DataFrame) -> DataFrame:
+    """``rows``, written to the shared work folder and read back."""
+    folder = new_work_dir(rows.sparkSession, "spelling")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 def one_edit_pairs(words: DataFrame) -> DataFrame:
     """All ordered pairs (``word``, ``near``) of distinct words that differ by one inserted, deleted or replaced letter."""
-    ways = materialize(both_ways(words))
-    nodes = materialize(trie(ways))
+    # Every word at every node of its lower half: for the trie and to start from.
+    steps = both_ways(words).select("back", "s", "size", "half", F.explode(F.expr("sequence(half, size)")).alias("at"))
+    steps = steps.select(F.expr(node("at")).alias("node"), "back", "s", "size", "half", "at")
+    nodes = stored(trie(steps))
 
     def follow(first: str, after: str, skipped: int) -> str:
         """SQL for the children whose label, without its ``skipped`` first letters, goes on in ``s`` behind ``after``."""
@@ -72,15 +82,14 @@ def one_edit_pairs(words: DataFrame) -> DataFrame:
         return f"transform(filter(children, x -> {fits}), x -> struct(x.to AS to, x.ends AS ends, {after} + {length} AS at))"
 
     # A word tries its edit at every position of the half that follows the matched one.
-    starts = ways.select("s", "size", "back", F.explode(F.expr("sequence(if(back, size - half, half), size - 1)")).alias("at"))
-    starts = starts.withColumn("node", F.expr(node("at"))).join(nodes, "node")
+    starts = steps.where("at < size AND at >= if(back, size - half, half)").join(nodes, "node")
     replaced = follow("left(x.label, 1) != substring(s, at + 1, 1)", "(at + 1)", 1)
     dropped = follow("true", "(at + 1)", 0)
     last_dropped = "if(at + 1 = size AND ends IS NOT NULL, array(struct(CAST(NULL AS BIGINT) AS to, ends, size AS at)), array())"
     step = starts.selectExpr("s", "size", "back", f"inline(concat({replaced}, {dropped}, {last_dropped}))")
     found = None
     while True:
-        states = materialize(step.where("if(at = size, ends IS NOT NULL, to IS NOT NULL)"))
+        states = stored(step.where("if(at = size, ends IS NOT NULL, to IS NOT NULL)"))
         near = states.where("at = size").selectExpr("if(back, reverse(s), s) AS word", "if(back, reverse(ends), ends) AS near")
         found = near if found is None else found.unionAll(near)
         walking = states.where("at < size").select("s", "size", "back", "at", F.col("to").alias("node"))
