@@ -24,7 +24,7 @@ from fleetlake.session import materialize
 
 BLOCK_ROWS = 16_384
 ANCHOR_ROWS = 2_048
-FIRST_DEPTH = 16
+FIRST_DEPTH = 32
 FOUND = ["anchor_id", "window", "id", "score"]
 _LEAST, _MOST = -(1 << 62), 1 << 62
 
@@ -45,7 +45,10 @@ class Block:
         self.lists = np.argsort(self.vectors, axis=0, kind="stable")
 
     def scores(self, rows: np.ndarray, anchor: np.ndarray) -> np.ndarray:
-        return (self.scored[rows] @ anchor.astype(self.scored.dtype)).astype(np.int64)
+        anchor = anchor.astype(self.scored.dtype)
+        # Many rows are read faster in place than gathered.
+        found = (self.scored @ anchor)[rows] if 16 * len(rows) > len(self.ids) else self.scored[rows] @ anchor
+        return found.astype(np.int64)
 
 
 def best_in_windows(
@@ -58,36 +61,34 @@ def best_in_windows(
     n = len(block.ids)
     used = np.flatnonzero(anchor)
     rising, falling = used[anchor[used] < 0], used[anchor[used] > 0]
-    seen = np.zeros(n, bool)
-    rows, scores = np.zeros(0, np.int64), np.zeros(0, np.int64)
+    unseen = allowed.copy()
     best: list[list[tuple[int, int]]] = [[] for _ in windows]
     depth, width = 0, FIRST_DEPTH
     while depth < n:
         end = min(n, depth + width)
         if len(used):
-            met = np.concatenate([block.lists[depth:end, rising].ravel(), block.lists[n - end : n - depth, falling].ravel()])
+            met = np.zeros(n, bool)
+            met[block.lists[depth:end, rising]] = True
+            met[block.lists[n - end : n - depth, falling]] = True
             last = np.concatenate([block.lists[end - 1, rising], block.lists[n - end, falling]])
             along = np.concatenate([rising, falling])
             threshold = int((block.vectors[last, along] * anchor[along]).sum())
         else:
-            met, end, threshold = np.arange(n), n, 0
-        fresh = np.zeros(n, bool)
-        fresh[met] = True
-        fresh &= ~seen
-        seen |= fresh
-        fresh = np.flatnonzero(fresh & allowed)
-        rows, scores = np.r_[rows, fresh], np.r_[scores, block.scores(fresh, anchor)]
+            met, end, threshold = np.ones(n, bool), n, 0
+        rows = np.flatnonzero(met & unseen)
+        unseen[rows] = False
+        scores = block.scores(rows, anchor)
         open_windows = False
         for i, (least, most) in enumerate(windows):
-            fits = np.flatnonzero((scores >= least) & (scores <= most))
+            floor = best[i][-1][0] if len(best[i]) == k else least
+            fits = np.flatnonzero((scores >= floor) & (scores <= most))
             if len(fits) > 4 * k:
                 kth = np.partition(scores[fits], len(fits) - k)[len(fits) - k]
                 fits = fits[scores[fits] >= kth]
-            order = fits[np.lexsort((rows[fits], -scores[fits]))][:k]
-            best[i] = [(int(scores[j]), int(rows[j])) for j in order]
-            floor = best[i][-1][0] if len(best[i]) == k else least
-            open_windows |= threshold >= floor
-        depth, width = end, 2 * width
+            found = best[i] + list(zip(scores[fits].tolist(), rows[fits].tolist()))
+            best[i] = sorted(found, key=lambda f: (-f[0], f[1]))[:k]
+            open_windows |= threshold >= (best[i][-1][0] if len(best[i]) == k else least)
+        depth, width = end, 4 * width
         if not open_windows:
             break
     return best
