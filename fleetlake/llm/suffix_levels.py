@@ -45,7 +45,8 @@ def _mix(a: np.ndarray, b: np.ndarray | np.uint64) -> np.ndarray:
 class Batch:
     """The texts of one batch, end to end, with the windows of ``LENGTH`` bytes inside them."""
 
-    def __init__(self, table: pa.Table):
+    def __init__(self, table: pa.Table, sample_bits: int):
+        self.sample_bits = sample_bits
         text = pa.concat_arrays([c.cast(pa.large_binary()) for c in pc.fill_null(table["text"], "").chunks])
         offsets = np.frombuffer(text.buffers()[1], np.int64)[text.offset : text.offset + len(text) + 1]
         data = text.buffers()[2]
@@ -77,7 +78,7 @@ class Batch:
                 least = _mix(least[:-size], least[size:])
             for size in (1, 2, 4, 8):
                 least = np.minimum(least[:-size], least[size:])
-            least = np.minimum(least[:n], least[step - 15 : step - 15 + n]) >> np.uint64(16)
+            least = np.minimum(least[:n], least[step - 15 : step - 15 + n])
             inside = np.ones(n, bool)
             first, last = np.searchsorted(self.ends, (low, low + n + LENGTH), "left")
             for end in self.ends[first:last]:
@@ -85,7 +86,8 @@ class Batch:
             opens = np.flatnonzero(np.r_[True, (least[1:] != least[:-1]) | (inside[1:] != inside[:-1])])
             lengths = np.diff(np.r_[opens, n])
             kept = inside[opens]
-            yield least[opens[kept]], opens[kept] + low, lengths[kept]
+            # Least values crowd at the low end; mixed once more they fill all ranges evenly.
+            yield _mix(least[opens[kept]], _ODD[0]) >> np.uint64(64 - self.sample_bits), opens[kept] + low, lengths[kept]
 
     def samples(self) -> tuple[np.ndarray, np.ndarray]:
         """Sorted distinct samples, and which of them occur at several places."""
@@ -131,18 +133,21 @@ def remove_repeated_strings(
     """
     texts, ranges = in_batches(docs, id_col, text_col, batch_bytes)
 
+    # Long enough that few samples equal another one by chance; that only costs windows sent in vain.
+    sample_bits = min(64, max(32, (ranges * batch_bytes).bit_length() + 7))
+
     def send_samples(table: pa.Table) -> pa.Table:
-        return in_ranges(table["batch"][0].as_py(), Batch(table).samples()[0], 48, ranges)
+        return in_ranges(table["batch"][0].as_py(), Batch(table, sample_bits).samples()[0], sample_bits, ranges)
 
     def send_suffixes(table: pa.Table, back: pa.Table) -> pa.Table:
         if not len(table) or not len(back):
             return in_ranges(0, np.zeros(0, np.uint64), 64, ranges)
-        batch = Batch(table)
+        batch = Batch(table, sample_bits)
         _, prints = batch.windows(batch.samples()[0][flags(back, 1)])
         return in_ranges(table["batch"][0].as_py(), distinct(prints), 64, ranges)
 
     def cut(table: pa.Table, back: pa.Table) -> pa.Table:
-        batch = Batch(table)
+        batch = Batch(table, sample_bits)
         samples, local = batch.samples()
         shared = flags(back, 1) if len(samples) else np.zeros(0, bool)
         sent = distinct(batch.windows(samples[shared])[1])
