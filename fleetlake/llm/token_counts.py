@@ -14,12 +14,19 @@ from pyspark.sql import functions as F
 
 from fleetlake.llm.tokenization import CACHE_ENTRIES, chunk_encoder
 
+MERGE_GROUPS = (4096, 64, 1)  # sketches left after each step, so that no task merges them all
+
 
 def frequent_words(docs: DataFrame, text_col: str, entries: int) -> list[str]:
     """At most ``entries`` of the most frequent space-separated words of all texts."""
     words = docs.select(F.explode(F.split(F.col(text_col), " ")).alias("word")).where("length(word) between 1 and 40")
-    row = words.agg(F.expr(f"approx_top_k(word, {entries}, {5 * entries})").alias("top")).first()
-    return [r["item"] for r in row["top"] or [] if r["item"] is not None]
+    parts = words.withColumn("part", F.spark_partition_id())
+    sketches = parts.groupBy("part").agg(F.expr(f"approx_top_k_accumulate(word, {5 * entries})").alias("sketch"))
+    for groups in MERGE_GROUPS:
+        merged = F.expr(f"approx_top_k_combine(sketch, {5 * entries})").alias("sketch")
+        sketches = sketches.groupBy(F.pmod("part", F.lit(groups)).alias("part")).agg(merged)
+    row = sketches.select(F.expr(f"approx_top_k_estimate(sketch, {entries})").alias("top")).first()
+    return [r["item"] for r in row["top"] if r["item"] is not None] if row else []
 
 
 def with_token_counts(
