@@ -8,7 +8,7 @@ third of all readings is still spread over many tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlake.functions.geo import haversine_km, usable_fix
@@ -208,8 +208,8 @@ def feed_gap_runs(fact: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS)
 
     Rows with a device and time are ordered by (trip_timestamp, vehicle_id,
     nulls last). A running count of rows that have GPS numbers the islands;
-    rows without GPS that share a number form one run, so run lengths come
-    from a grouped count, not from a per-device window. The same for
+    rows without GPS that share a number form one run, and one grouped count
+    per device, feed and run gives totals and lengths. The same for
     weather. Devices with no gap get 0.
     """
     rows = fact.where(F.col("deviceId").isNotNull() & F.col("trip_timestamp").isNotNull()).select(
@@ -231,24 +231,20 @@ def feed_gap_runs(fact: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS)
         bucket_seconds=bucket_seconds,
     )
 
-    def longest(flag: str, island: str, name: str) -> DataFrame:
-        runs = scanned.where(~F.col(flag)).groupBy("deviceId", island).agg(F.count(F.lit(1)).alias("n"))
-        return runs.groupBy("deviceId").agg(F.max("n").alias(name))
+    def part(feed: str) -> Column:
+        gap = ~F.col(f"has_{feed}")
+        return F.struct(F.lit(feed).alias("feed"), F.when(gap, F.col(f"{feed}_island")).alias("island"), gap.cast("bigint").alias("gap"))
 
-    totals = scanned.groupBy("deviceId").agg(
-        F.count(F.lit(1)).alias("fact_rows"),
-        F.count_if(~F.col("has_gps")).alias("rows_without_gps"),
-        F.count_if(~F.col("has_weather")).alias("rows_without_weather"),
+    runs = (
+        scanned.select("deviceId", F.explode(F.array(part("gps"), part("weather"))).alias("part"))
+        .groupBy("deviceId", "part.feed", "part.island")
+        .agg(F.count(F.lit(1)).alias("rows"), F.sum("part.gap").alias("gaps"))
     )
-    return (
-        totals.join(longest("has_gps", "gps_island", "longest_gps_gap"), "deviceId", "left")
-        .join(longest("has_weather", "weather_island", "longest_weather_gap"), "deviceId", "left")
-        .select(
-            "deviceId",
-            "fact_rows",
-            "rows_without_gps",
-            F.coalesce(F.col("longest_gps_gap"), F.lit(0)).cast("bigint").alias("longest_gps_gap"),
-            "rows_without_weather",
-            F.coalesce(F.col("longest_weather_gap"), F.lit(0)).cast("bigint").alias("longest_weather_gap"),
-        )
+    gps, weather = F.col("feed") == "gps", F.col("feed") == "weather"
+    return runs.groupBy("deviceId").agg(
+        F.sum(F.when(gps, F.col("rows"))).alias("fact_rows"),
+        F.sum(F.when(gps, F.col("gaps"))).alias("rows_without_gps"),
+        F.max(F.when(gps, F.col("gaps"))).alias("longest_gps_gap"),
+        F.sum(F.when(weather, F.col("gaps"))).alias("rows_without_weather"),
+        F.max(F.when(weather, F.col("gaps"))).alias("longest_weather_gap"),
     )

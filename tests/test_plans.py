@@ -57,3 +57,10 @@ def test_track_positions_shuffles_steps_once(spark, small_dir, no_broadcast):
     assert step_scans
     # Steps go through one full shuffle, on (route_id, time bucket).
     assert len(re.findall(r"Exchange hashpartitioning\(route_id#\d+L, _bucket_\d+#\d+L", plan)) >= 1
+
+
+@pytest.mark.parametrize(("job", "scans"), [(weather_jobs.weather_lookup, 2), (weather_jobs.fact_trip_weather_backfill, 4)])
+def test_weather_lookups_read_each_table_once(spark, small_dir, job, scans, no_broadcast):
+    plan = _plan(job(spark, small_dir))
+    assert plan.count("FileScan") == scans
+    assert plan.count("ReusedExchange") == 1
