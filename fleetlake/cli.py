@@ -82,6 +82,11 @@ def main(argv: list[str] | None = None) -> int:
     ref.add_argument("--database", default="fleet")
     ref.add_argument("--attach", action="store_true", help="point raw tables at the landing folders")
 
+    new = sub.add_parser("load-new", help="bring fact_trip_by_day up to date with files landed since the last call")
+    new.add_argument("--landing", required=True, help="landing root; one folder per feed")
+    new.add_argument("--warehouse", required=True, help="folder for warehouse tables")
+    new.add_argument("--database", default="fleet")
+
     run = sub.add_parser("run", help="run a report job and write its result as Parquet")
     run.add_argument("job", choices=sorted(JOBS))
     run.add_argument("--data", required=True, help="folder holding the input tables")
@@ -97,6 +102,9 @@ def main(argv: list[str] | None = None) -> int:
         Warehouse(spark, args.warehouse, args.database).refresh(
             [f"{root}/{feed}" for feed in FEEDS], copy=not args.attach
         )
+    elif args.command == "load-new":
+        root = args.landing.rstrip("/")
+        Warehouse(spark, args.warehouse, args.database).load_new_files({feed: f"{root}/{feed}" for feed in FEEDS})
     else:
         JOBS[args.job](spark, args.data).write.mode("errorifexists").parquet(args.out)
     return 0

@@ -19,6 +19,7 @@ import datetime as dt
 import json
 import uuid
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,7 +31,7 @@ from fleetlake.operators.staging import stg_gps, stg_vehicle, stg_weather
 from fleetlake.schemas import FACT_TRIP_SCHEMA, FEEDS, feed_schema, raw_schema
 from fleetlake.session import dynamic_partition_overwrite
 from fleetlake.sources import files
-from fleetlake.sources.landing import lake_scan, read_landing
+from fleetlake.sources.landing import lake_scan, read_landing, stream_landing
 
 _EPOCH = dt.date(1970, 1, 1)
 
@@ -388,17 +389,42 @@ class Warehouse:
         list of dates; merging the same rows again rewrites the same days with
         the same rows.
         """
+        for feed in new_rows:
+            feed_schema(feed)
+        return self._recompute_days(reduce(DataFrame.union, [rows.select("timestamp") for rows in new_rows.values()]))
+
+    def load_new_files(self, folders: dict[str, str]) -> DataFrame:
+        """Bring the day-partitioned mart up to date with the files landed since the last call.
+
+        ``folders`` maps every feed to its landing folder; the raw tables are attached
+        to them. A stream over the folders remembers, in a checkpoint under ``root``, which files it
+        has seen: the first call builds the whole mart, later ones read the times
+        in new files and recompute only the UTC days these touch. A call that fails
+        is repeated by the next one, with the same result.
+        """
+        self.load_raw_feeds(folders, copy=False)
+        self.publish_staging_views()
+        self.create_table(MART_BY_DAY, FACT_BY_DAY_SCHEMA, partition_by="trip_date")
+
+        def merge(batch: DataFrame, batch_id: int) -> None:
+            if batch_id == 0:
+                self.rebuild_fact_trip_by_day()
+            else:
+                self._recompute_days(batch)
+
+        times = [stream_landing(self.spark, folder, feed).select("timestamp") for feed, folder in folders.items()]
+        writer = reduce(DataFrame.union, times).writeStream.foreachBatch(merge).trigger(availableNow=True)
+        writer.option("checkpointLocation", f"{self.root.rstrip('/')}/_loaded").start().awaitTermination()
+        return self.spark.table(self.name(MART_BY_DAY))
+
+    def _recompute_days(self, times: DataFrame) -> DataFrame:
+        """Overwrite the UTC days of the day-partitioned mart that hold a ``timestamp`` of ``times``."""
         # Raw tables attached to landing folders gain files without a
         # replace; drop any cached file listing so the new rows are seen.
         for feed in FEEDS:
             if self.spark.catalog.tableExists(self.name(feed)):
                 self.spark.catalog.refreshTable(self.name(feed))
-        touched = None
-        for feed, rows in new_rows.items():
-            feed_schema(feed)
-            days = rows.select(utc_date(F.col("timestamp")).alias("d")).distinct()
-            touched = days if touched is None else touched.unionByName(days)
-        day_list = [r["d"] for r in touched.distinct().collect()]
+        day_list = [r["d"] for r in times.select(utc_date(F.col("timestamp")).alias("d")).distinct().collect()]
         if not day_list:
             return self.spark.table(self.name(MART_BY_DAY))
         ts = F.col("trip_timestamp")

@@ -35,6 +35,12 @@ def read_landing(spark: SparkSession, folder: str, feed: str | None = None) -> D
     )
 
 
+def stream_landing(spark: SparkSession, folder: str, feed: str) -> DataFrame:
+    """A stream of the rows of a landing folder, file by file as they are committed."""
+    reader = spark.readStream.schema(feed_schema(feed)).option("recursiveFileLookup", "true")
+    return reader.option("pathGlobFilter", "*.parquet").parquet(folder)
+
+
 def lake_scan(spark: SparkSession, folders: list[str]) -> dict[str, DataFrame]:
     """One frame per landing folder, keyed by the folder's last path segment.
 

@@ -168,7 +168,7 @@ def upsert_partitions(
     kept = current.where(in_touched).join(updates.select(*keys), keys, "left_anti")
     merged = kept.unionByName(updates.select(*current.columns))
     with dynamic_partition_overwrite(spark):
-        merged.write.insertInto(table, overwrite=True)
+        merged.hint("rebalance", partition_col).write.insertInto(table, overwrite=True)
 
 
 @contextlib.contextmanager
