@@ -20,9 +20,9 @@ MERGE_GROUPS = (4096, 64, 1)  # sketches left after each step, so that no task m
 def frequent_words(docs: DataFrame, text_col: str, entries: int) -> list[str]:
     """At most ``entries`` of the most frequent space-separated words of all texts."""
     words = docs.select(F.explode(F.split(F.col(text_col), " ")).alias("word")).where("length(word) between 1 and 40")
-    parts = words.withColumn("part", F.spark_partition_id())
+    parts = words.withColumn("part", F.pmod(F.spark_partition_id(), F.lit(MERGE_GROUPS[0])))
     sketches = parts.groupBy("part").agg(F.expr(f"approx_top_k_accumulate(word, {5 * entries})").alias("sketch"))
-    for groups in MERGE_GROUPS:
+    for groups in MERGE_GROUPS[1:]:
         merged = F.expr(f"approx_top_k_combine(sketch, {5 * entries})").alias("sketch")
         sketches = sketches.groupBy(F.pmod("part", F.lit(groups)).alias("part")).agg(merged)
     row = sketches.select(F.expr(f"approx_top_k_estimate(sketch, {entries})").alias("top")).first()
