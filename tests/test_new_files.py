@@ -16,7 +16,7 @@ from fleetlake.sources.tables import read_table
 
 
 def days_written(root):
-    """Newest file per day folder of the mart."""
+    """Parquet files in each day folder of the mart."""
     found = {}
     for folder, _, names in os.walk(root):
         day = os.path.basename(folder)
