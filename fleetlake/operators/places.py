@@ -28,16 +28,16 @@ def cells_per_degree(km: float) -> int:
     return max(1, int(math.radians(1) * EARTH_RADIUS_KM / (2 * km)))
 
 
-def cell_of(latitude: Column, longitude: Column, per_degree: int) -> Column:
-    """The grid cell of a point, as one number; longitudes wrap around."""
-    across = 360 * per_degree
+def cell_of(latitude: Column, longitude: Column, per_degree: float) -> Column:
+    """The grid cell of a point, as one number; longitudes wrap around, so cells must fit into 360 degrees."""
+    across = int(360 * per_degree)
     column = F.pmod(F.floor(longitude * per_degree), F.lit(across))
     return F.floor(latitude * per_degree) * across + column
 
 
-def cells_within(latitude: Column, longitude: Column, km: float, per_degree: int) -> Column:
+def cells_within(latitude: Column, longitude: Column, km: float, per_degree: float) -> Column:
     """All grid cells that hold a point at most ``km`` away, as an array."""
-    across = 360 * per_degree
+    across = int(360 * per_degree)
     reach = math.degrees(km / EARTH_RADIUS_KM) + 1e-9
     # Beyond a pole every longitude is within reach.
     spread = F.degrees(F.asin(F.lit(math.sin(km / EARTH_RADIUS_KM)) / F.cos(F.radians(latitude)))) + 1e-9

@@ -52,6 +52,27 @@ def trip_segments(
     )
 
 
+def fixes_in_segments(fixes: DataFrame, segments: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+    """The fixes that fall into a segment of their device, with ``seg``: its ``start_ts``, ``segment_no`` and ``end_ts``.
+
+    Keeps the time bucket and the partitioning by device and bucket. Fixes must have a device and time.
+    """
+    placed = asof_join(
+        fixes,
+        segments.select("deviceId", "start_ts", "end_ts", "segment_no"),
+        by=["deviceId"],
+        left_time="timestamp",
+        right_time="start_ts",
+        tiebreak=["segment_no"],
+        payload=["end_ts"],
+        bucket_seconds=bucket_seconds,
+        match_col="seg",
+        keep_bucket=True,
+        left_keys_present=True,
+    )
+    return placed.where(F.col("seg").isNotNull() & (F.col("timestamp") <= F.col("seg.end_ts")))
+
+
 def trip_summary(
     vehicle: DataFrame,
     gps: DataFrame,
@@ -81,19 +102,7 @@ def trip_summary(
         & F.col("timestamp").isNotNull()
         & usable_fix(F.col("latitude"), F.col("longitude"))
     ).select("deviceId", "timestamp", "id", "latitude", "longitude")
-    placed = asof_join(
-        fixes,
-        segments.select("deviceId", "start_ts", "end_ts", "segment_no"),
-        by=["deviceId"],
-        left_time="timestamp",
-        right_time="start_ts",
-        tiebreak=["segment_no"],
-        payload=["end_ts"],
-        bucket_seconds=bucket_seconds,
-        match_col="seg",
-        keep_bucket=True,
-        left_keys_present=True,
-    ).where(F.col("seg").isNotNull() & (F.col("timestamp") <= F.col("seg.end_ts")))
+    placed = fixes_in_segments(fixes, segments, bucket_seconds)
     placed = materialize(
         placed.select(
             "deviceId",

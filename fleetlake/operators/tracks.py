@@ -142,6 +142,36 @@ def first_arrival(
     )
 
 
+def arrival_estimates(
+    steps: DataFrame,
+    routes: DataFrame,
+    tick_seconds: float = 30.0,
+    usual_kmh: float = 60.0,
+    trust_seconds: float = 10.0,
+    bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
+) -> DataFrame:
+    """When each vehicle on its way will arrive, from what is known at each position: ``step_id``, ``route_id``, ``timestamp``, ``expected_arrival``.
+
+    The distance still to go is divided by the speed at which the vehicle has come nearer to its
+    destination so far; ``trust_seconds`` at ``usual_kmh`` count with it, as the first steps say little. The first step took
+    ``tick_seconds``. Null if the vehicle has only moved away. Routes without an origin or destination, and those that
+    start where the arrival test already passes, are left out.
+    """
+    ends = ["origin_lat", "origin_lon", "dest_lat", "dest_lon"]
+    starts_there = quadrant_reached(*[F.col(c) for c in ends])
+    ahead = _with_arrival_counts(steps, routes.dropna(subset=ends).where(~starts_there), bucket_seconds).where("arrivals = 0")
+    began = steps.groupBy("route_id").agg(F.min("timestamp").alias("began"))
+    start_km = haversine_km(*[F.col(c) for c in ends])
+    left_km = haversine_km(F.col("latitude"), F.col("longitude"), F.col("dest_lat"), F.col("dest_lon"))
+    driven = (F.unix_micros("timestamp") - F.unix_micros("began")) / 1e6 + tick_seconds + trust_seconds
+    nearer = start_km - F.col("left_km") + usual_kmh * trust_seconds / 3600
+    # Slower than a metre an hour counts as that.
+    seconds = F.col("left_km") / F.greatest(nearer / driven, F.lit(0.001 / 3600))
+    expected = F.timestamp_micros(F.unix_micros("timestamp") + (seconds * 1e6).cast("long"))
+    timed = ahead.withColumn("left_km", left_km).join(began, "route_id")
+    return timed.select("step_id", "route_id", "timestamp", F.when(nearer > 0, expected).alias("expected_arrival"))
+
+
 def arrival_delays(
     plans: DataFrame, steps: DataFrame, routes: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS
 ) -> DataFrame:
