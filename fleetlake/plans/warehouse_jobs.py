@@ -8,16 +8,19 @@ checkpoint folder, in a database of its own, and returns the stored result.
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlake.operators import profiles
+from fleetlake.plans.bucketed import BucketedFeeds
 from fleetlake.plans.marts import FACT_TRIP_SQL, fact_trip
 from fleetlake.plans.streams import record_broker
 from fleetlake.plans.warehouse import MART_BY_DAY, STAGING_VIEWS, Warehouse
 from fleetlake.schemas import FEEDS, GPS_DATA, VEHICLE_DATA, WEATHER_DATA
 from fleetlake.session import new_work_dir
+from fleetlake.sources.landing import read_landing
 from fleetlake.sources.tables import table_path
 from fleetlake.streaming import ingest
 
@@ -35,6 +38,8 @@ SELECT id, deviceId, location, timestamp, temperature, weatherCondition, precipi
 FROM weather_data
 """
 
+LAKE_SCAN_SQL = " UNION ALL ".join(f"SELECT '{feed}' AS feed, id, deviceId, timestamp FROM {feed}" for feed in FEEDS)
+
 STAGING_VIEWS_SQL = """
 SELECT 'stg_vehicle_data' AS view_name, count(*) AS row_count FROM vehicle_data
 WHERE speed > 0 AND NOT isnan(speed)
@@ -70,6 +75,15 @@ def _landing(data_dir: str) -> dict[str, str]:
     return {feed: table_path(data_dir, feed) for feed in FEEDS}
 
 
+def lake_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every landed row of every feed: where it landed, its id, device and time."""
+    landed = [
+        read_landing(spark, folder, feed).select(F.lit(feed).alias("feed"), "id", "deviceId", "timestamp")
+        for feed, folder in _landing(data_dir).items()
+    ]
+    return reduce(DataFrame.union, landed)
+
+
 def _load_one(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
     wh = new_warehouse(spark, f"raw-{feed}")
     wh.load_raw_feeds({feed: table_path(data_dir, feed)})
@@ -126,6 +140,16 @@ def fact_trip_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return wh.rebuild_fact_trip_by_day()
 
 
+def fact_trip_bucketed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """fact_trip over feeds stored in buckets, for joins of a long history without a shuffle."""
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    stored = BucketedFeeds(spark, new_work_dir(spark, "buckets"), f"fleet_{uuid.uuid4().hex[:10]}", buckets)
+    stored.create_tables()
+    for feed, folder in _landing(data_dir).items():
+        stored.store(feed, read_landing(spark, folder, feed), load=0)
+    return stored.fact_trip()
+
+
 def dashboard_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's figures at every level of date, make and weather, stored as a table."""
     cube = profiles.dashboard_cube(fact_trip(spark, data_dir))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import glob
 import os
+import shutil
 import uuid
 
 import pytest
@@ -14,7 +15,7 @@ from fleetlake.operators.fact import fact_trip
 from fleetlake.plans.warehouse import FACT_TRIP_SCHEMA, Warehouse, conform_schema, union_batches
 from fleetlake.session import new_work_dir
 from fleetlake.schemas import FEEDS, RAW_SCHEMAS, VEHICLE_DATA, VEHICLE_SCHEMA, UnknownFeedError
-from fleetlake.sources.landing import compact_landing, lake_scan, read_landing
+from fleetlake.sources.landing import compact_landing, lake_scan, stream_landing
 from fleetlake.sources.tables import read_table
 
 
@@ -91,11 +92,24 @@ def test_conform_and_union(spark, small_dir):
     assert u.schema == VEHICLE_SCHEMA and u.count() == vehicle.count()
 
 
-def test_lake_scan_reads_only_committed_files(spark, landed):
-    frames = lake_scan(spark, landed)
+def test_lake_scan_reads_only_committed_files(spark, small_dir, landed):
+    folder = f"{_scratch(spark)}/{VEHICLE_DATA}"
+    stream = stream_landing(spark, landed[0], VEHICLE_DATA).writeStream.trigger(availableNow=True)
+    stream.option("checkpointLocation", f"{_scratch(spark)}/seen").format("parquet").start(folder).awaitTermination()
+    left_over = f"{folder}/part-of-a-failed-batch.parquet"
+    shutil.copy(glob.glob(f"{folder}/*.parquet")[0], left_over)
+    frames = lake_scan(spark, [folder, *landed[1:]])
     assert set(frames) == set(FEEDS)
+    assert rows_of(frames[VEHICLE_DATA]) == rows_of(read_table(spark, small_dir, VEHICLE_DATA))
     with pytest.raises(Exception):
-        read_landing(spark, landed[0] + "-nowhere", VEHICLE_DATA)
+        lake_scan(spark, [*landed, f"{folder}-nowhere/{VEHICLE_DATA}"])
+
+
+def test_lake_scan_reads_nested_folders(spark, small_dir):
+    folder, rows = f"{_scratch(spark)}/{VEHICLE_DATA}", read_table(spark, small_dir, VEHICLE_DATA)
+    rows.where("id < '8'").write.parquet(folder)
+    rows.where("id IS NULL OR id >= '8'").write.parquet(f"{folder}/late")
+    assert rows_of(lake_scan(spark, [folder])[VEHICLE_DATA]) == rows_of(rows)
 
 
 def test_compaction_keeps_rows_in_few_files(spark, small_dir):
