@@ -17,7 +17,7 @@ from array import array
 
 WHITE = "\t-\r \x85\xa0  -     　"
 #: Entries a worker keeps per tokenizer before it starts afresh.
-CACHE_ENTRIES = 600_000
+CACHE_ENTRIES = 300_000
 RANK_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _WORD_END = b"\xff"
 _LATIN = "a-z\xdf-\xf6\xf8-\xff"

@@ -29,8 +29,9 @@ STEP_WORDS = 127
 STEMS = (4, 5, 7, 9)
 #: A stem is typical of toxic text if ordinary documents have it at most this much as often.
 RARITY = 0.1
+#: Words whose codes a task remembers before it starts afresh.
+REMEMBERED_WORDS = 100_000
 _WORD = re.compile(r"[^\W\d_]+")
-_CODES: dict[str, bytes] = {}
 
 
 @dataclass(frozen=True)
@@ -55,12 +56,12 @@ def _code(stem: str) -> bytes:
     return xxhash.xxh3_64_digest(stem.encode("utf-8", "replace"))
 
 
-def _codes(word: str) -> bytes:
-    codes = _CODES.get(word)
+def _codes(word: str, known: dict[str, bytes]) -> bytes:
+    codes = known.get(word)
     if codes is None:
-        if len(_CODES) > 500_000:
-            _CODES.clear()
-        codes = _CODES[word] = b"".join(map(_code, stems(word)))
+        if len(known) >= REMEMBERED_WORDS:
+            known.clear()
+        codes = known[word] = b"".join(map(_code, stems(word)))
     return codes
 
 
@@ -84,10 +85,14 @@ def _compressor(dictionary: bytes):
     return zstandard.ZstdCompressor(dict_data=data, compression_params=settings)
 
 
-def savings(text: str | None, model: DistanceModel) -> tuple[int, int]:
-    """Bytes that the toxic dictionary saves over all windows, and the number of windows."""
+def savings(text: str | None, model: DistanceModel, known: dict[str, bytes] | None = None) -> tuple[int, int]:
+    """Bytes that the toxic dictionary saves over all windows, and the number of windows.
+
+    ``known`` keeps the codes of words from one text to the next, for as long as the caller holds it.
+    """
+    known = {} if known is None else known
     ordinary, toxic = _compressor(model.ordinary), _compressor(model.toxic)
-    codes = [_codes(w) for w in words(text)]
+    codes = [_codes(w, known) for w in words(text)]
     total = windows = 0
     for i in range(0, len(codes), STEP_WORDS):
         window = b"".join(codes[i : i + WINDOW_WORDS])
@@ -136,7 +141,8 @@ def train(samples: list[tuple[str, int]]) -> DistanceModel:
     model = DistanceModel(filler + base + tail, b"".join(map(_code, reversed(typical))) + base + tail, (0, 0, 0))
     if not toxic or not ordinary:
         return DistanceModel(model.ordinary, model.toxic, (4.0 if toxic else -4.0, 0.0, 0.0))
-    found = np.array([savings(t, model) for t, _ in samples], float)
+    known: dict[str, bytes] = {}
+    found = np.array([savings(t, model, known) for t, _ in samples], float)
     x = np.array([_features(*row) for row in found])
     return DistanceModel(model.ordinary, model.toxic, _calibrate(x, np.array([y == 1 for _, y in samples], float)))
 
@@ -193,14 +199,19 @@ def fit_toxicity(
 
 
 def toxicity_score(text: F.Column, model: DistanceModel) -> F.Column:
-    """Probability that a whole text is toxic; null and empty texts score as text without any saving."""
+    """Probability that a whole text is toxic; null and empty texts score as text without any saving.
+
+    What a task remembers of its words ends with it, as worker processes live on for other jobs.
+    """
 
     @F.pandas_udf("double")
-    def score(texts: pd.Series) -> pd.Series:
-        out = []
-        for t in texts:
-            z = sum(w * f for w, f in zip(model.weights, _features(*savings(t, model))))
-            out.append(1 / (1 + math.exp(-max(-30.0, min(30.0, z)))))
-        return pd.Series(out, dtype="float64")
+    def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        known: dict[str, bytes] = {}
+        for texts in batches:
+            out = []
+            for t in texts:
+                z = sum(w * f for w, f in zip(model.weights, _features(*savings(t, model, known))))
+                out.append(1 / (1 + math.exp(-max(-30.0, min(30.0, z)))))
+            yield pd.Series(out, dtype="float64")
 
     return score(text)

@@ -203,6 +203,24 @@ def test_toxicity_on_held_out_texts(spark):
     assert got[1000] < 0.5
 
 
+def test_worker_forgets_words_after_scoring(spark):
+    """Made-up words, all different: none may stay in the worker process once they are scored."""
+    docs = spark.range(0, 20_000, 1, 1).select(F.translate(F.col("id").cast("string"), "0123456789", "abcdefghij").alias("text"))
+    model = toxicity.train([("good day", 0), ("bad day", 1)] * 5)
+    assert docs.select(toxicity.toxicity_score(F.col("text"), model).alias("s")).where("s >= 0").count() == 20_000
+
+    def held(frames):
+        import pandas as pd
+
+        from fleetlake.llm import toxicity
+
+        for _ in frames:
+            kept = [len(v) for name, v in vars(toxicity).items() if isinstance(v, dict) and name != "__builtins__"]
+            yield pd.DataFrame({"n": [max(kept, default=0)]})
+
+    assert spark.range(0, 8, 1, 8).mapInPandas(held, "n long").agg(F.max("n")).first()[0] < 1000
+
+
 def test_neighbours_of_a_small_table_are_exact(spark):
     rng = np.random.default_rng(6)
     x = rng.normal(size=(150, 8)).astype(np.float32)
