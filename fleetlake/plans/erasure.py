@@ -2,7 +2,8 @@
 
 Only files that hold a row of a requested device are rewritten. Each gets a clean copy
 under the same name, put in its place in one step, so a folder keeps its file names, its
-stream's commit log stays right, and a reader sees the old file or the new one.
+stream's commit log stays right, and a reader sees the old file or the new one. One task
+copies one file, next to the list of devices, so stored rows are not shuffled.
 """
 
 from __future__ import annotations
@@ -15,9 +16,12 @@ from pyspark.sql import types as T
 
 from fleetlake.plans.warehouse import FACT_TRIP_SCHEMA, MART, Warehouse
 from fleetlake.schemas import feed_schema, raw_schema
-from fleetlake.session import materialize, new_work_dir
+from fleetlake.session import materialize, new_work_dir, one_task_per_file
 from fleetlake.sources import files
 
+#: A list of at most so many devices is sent to every task; for a longer one the rows are shuffled.
+BROADCAST_DEVICES = 2_000_000
+
 
 @dataclass
 class Erased:
@@ -42,22 +46,26 @@ def erase_from_folder(spark: SparkSession, folder: str, schema: T.StructType, na
     stored = spark.read.schema(schema).option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet").parquet(folder)
     file = F.col("_metadata.file_path")
     belongs = F.trim("deviceId") == F.col("erased_device")
+    few = names.count() <= BROADCAST_DEVICES
+    names = F.broadcast(names) if few else names
     holding = stored.select(file.alias("file"), "deviceId").join(names, belongs, "left_semi").select("file").distinct()
     # File names, not rows: as many as the folder has files.
     found = sorted(r["file"] for r in holding.collect())
     if not found:
         return Erased()
     work = new_work_dir(spark, "erase")
-    numbers = spark.createDataFrame(list(enumerate(found)), "file_number int, file string")
+    numbers = F.broadcast(spark.createDataFrame(list(enumerate(found)), "file_number int, file string"))
     paths = [files.from_uri(spark, path) for path in found]
-    rows = spark.read.schema(schema).parquet(*paths).select("*", file.alias("file")).join(numbers, "file").drop("file")
-    left = rows.join(names, belongs, "left_anti")
-    left.repartition(len(found), "file_number").write.partitionBy("file_number").parquet(f"{work}/files")
+    with one_task_per_file(spark):
+        rows = spark.read.schema(schema).parquet(*paths).select("*", file.alias("file")).join(numbers, "file").drop("file")
+        left = rows.join(names, belongs, "left_anti")
+        left = left if few else left.repartition(len(found), "file_number")
+        left.write.partitionBy("file_number").parquet(f"{work}/files")
     spark.createDataFrame([], schema).coalesce(1).write.parquet(f"{work}/none")
-    nothing = _only_file(spark, f"{work}/none")
+    nothing = _only_file(spark, f"{work}/none", schema)
     erased = Erased()
     for i, path in enumerate(paths):
-        copy = _only_file(spark, f"{work}/files/file_number={i}")
+        copy = _only_file(spark, f"{work}/files/file_number={i}", schema)
         if copy is None:
             copy = f"{work}/none/{i}.parquet"
             files.copy(spark, nothing, copy)
@@ -70,9 +78,13 @@ def erase_from_folder(spark: SparkSession, folder: str, schema: T.StructType, na
     return erased
 
 
-def _only_file(spark: SparkSession, folder: str) -> str | None:
-    """The Parquet file of a folder that one task wrote."""
+def _only_file(spark: SparkSession, folder: str, schema: T.StructType) -> str | None:
+    """The Parquet file of a folder; several, as a session's limits on file sizes leave them, are joined into one."""
     names = [name for name in files.list_files(spark, folder) if name.endswith(".parquet")]
+    if len(names) > 1:
+        parts, folder = spark.read.schema(schema).parquet(folder), f"{folder}-joined"
+        parts.coalesce(1).write.option("maxRecordsPerFile", 0).parquet(folder)
+        names = [name for name in files.list_files(spark, folder) if name.endswith(".parquet")]
     return f"{folder}/{names[0]}" if names else None
 
 

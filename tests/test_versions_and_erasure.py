@@ -7,10 +7,12 @@ import os
 import uuid
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 from rowcheck import rows_of
 
 from fleetlake.operators.fact import fact_trip
+from fleetlake.plans import erasure
 from fleetlake.plans.erasure import erase_devices
 from fleetlake.plans.warehouse import Warehouse
 from fleetlake.schemas import FEEDS, GPS_DATA, VEHICLE_DATA
@@ -135,3 +137,42 @@ def test_files_of_others_are_only_listed(spark, warehouse, tmp_path):
     assert not done.rewritten and read_landing(spark, folder).count() == 2
     [(file, copy)] = done.pending
     assert folder in file and [r["id"] for r in spark.read.parquet(copy).collect()] == ["2"]
+
+
+def test_stored_rows_are_not_shuffled_and_files_stay_whole(spark, warehouse, monkeypatch):
+    """Made-up readings in two files of several row groups each, in a session that splits and limits files."""
+    folder = f"{new_work_dir(spark, 'large-files')}/{GPS_DATA}"
+    rows = spark.range(0, 40_000, 1, 2).selectExpr(
+        "string(id) AS id", "concat('veh-', id % 10) AS deviceId", "timestamp_seconds(id) AS timestamp", "'Car' AS vehicleType", "sha2(string(id), 256) AS location"
+    )
+    rows.write.option("parquet.block.size", 100_000).parquet(folder)
+    before = set(parquet_files(folder))
+    plans, write = [], DataFrameWriter.parquet
+
+    def noted(writer, path, *args, **kwargs):
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        return write(writer, path, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted)
+    limits = {"spark.sql.files.maxPartitionBytes": "200000", "spark.sql.files.maxRecordsPerFile": "7000"}
+    old = {key: spark.conf.get(key) for key in limits}
+    try:
+        for key, value in limits.items():
+            spark.conf.set(key, value)
+        done = erase_devices(warehouse, {GPS_DATA: folder}, spark.createDataFrame([("veh-7",)], "deviceId string"))
+        assert {key: spark.conf.get(key) for key in limits} == limits
+    finally:
+        for key, value in old.items():
+            spark.conf.set(key, value)
+    assert len(done.rewritten) == 2 and set(parquet_files(folder)) == before
+    assert rows_of(read_landing(spark, folder)) == rows_of(rows.where("deviceId != 'veh-7'"))
+    assert plans and not [plan for plan in plans if "Exchange hashpartitioning" in plan]
+
+
+def test_long_device_lists_erase_the_same(spark, warehouse, landed, monkeypatch):
+    monkeypatch.setattr(erasure, "BROADCAST_DEVICES", 0)
+    devices = spark.createDataFrame([("veh-default",)], "deviceId string")
+    stays = F.coalesce(F.trim("deviceId") != "veh-default", F.lit(True))
+    rest = {feed: rows_of(read_landing(spark, folder, feed).where(stays)) for feed, folder in landed.items()}
+    assert erase_devices(warehouse, landed, devices).rewritten
+    assert {feed: rows_of(read_landing(spark, folder, feed)) for feed, folder in landed.items()} == rest
